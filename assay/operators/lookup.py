@@ -1,20 +1,26 @@
 """Skew-aware joins of a large child table to a parent reduced to one row per key.
 
 Book data is heavily skewed on join keys: a group scheme can own a tenth of all premium rows, a
-placeholder customer id can be shared by the whole book, and NULL keys pile up in one hash
-partition. A plain shuffle join sends every row of such a key to one task.
-
-``lookup_join`` splits the child three ways:
-
-* rows whose key is NULL never match, so they skip the join altogether;
-* rows of *hot* keys (more than ``hot_share`` of all rows) join a broadcast of the parent rows of
-  those keys. At most ``1 / hot_share`` keys can be hot, so the broadcast has a proven size bound
-  no matter how large the tables grow;
-* every other row takes an ordinary shuffle join, which is now free of heavy keys.
-
-Finding the hot keys is one aggregation over the key column, combined map-side before its shuffle.
-The parent must hold at most one row per key (reduce it with ``groupBy`` first); the join then never
-multiplies child rows.
+placeholder customer id can be shared by the whole book, and NULL keys pile up together. A plain
+shuffle join sends every row of such a key to one task.
+
+``lookup_join`` salts the hot keys instead:
+
+* hot keys are the keys with more than ``hot_rows`` rows, at most ``max_hot`` of them (the busiest
+  first), found with one aggregation that Spark combines map-side. That list is broadcast: its size
+  is bounded by ``max_hot`` whatever the data size;
+* each row of a hot key gets a salt in ``0..s-1``, with ``s`` about ``rows / hot_rows``, and the
+  parent row of that key is replicated ``s`` times, once per salt, so the key is spread over ``s``
+  tasks. Rows with a NULL key never match and are spread the same way;
+* the join then runs on ``(key, salt)`` as an ordinary shuffle join, free of heavy keys.
+
+Salts come from a hash of the row plus the input partition index, so identical copies in different
+splits spread out and a retried task assigns the same salts. Because the parent is replicated to
+every salt of its key, any salt finds exactly the one parent row: the result never depends on salts.
+
+The parent must hold at most one row per key (reduce it with ``groupBy`` first), so the join never
+multiplies child rows. Pass ``hot`` (from ``hot_keys``) to reuse a key profile, e.g. one computed
+on the base table when the child is a later stage of the same rows.
 """
 
 from __future__ import annotations
@@ -24,29 +30,39 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when it holds more than this share of the child's rows; at most 1/HOT_SHARE keys can.
-HOT_SHARE = 1e-3
-# Keys with fewer rows than this are never treated as hot: they cannot overload a task.
-MIN_HOT_ROWS = 10_000
+# A key is hot when it holds more rows than one task should join; each salt gets about this many.
+HOT_ROWS = 200_000
+# At most this many hot keys are salted (and broadcast); the busiest come first.
+MAX_HOT = 1_000
+# Upper bound on the salts of one key, and the spread given to rows whose key is NULL.
+MAX_SALTS = 4_096
+NULL_SPREAD = 64
 
-_HOT = "__assay_hot"
+_SALT = "__assay_salt"
+_NSALT = "__assay_nsalt"
 
 
 def _all_present(keys: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
 
 
-def hot_keys(child: DataFrame, keys: list[str], hot_share: float = HOT_SHARE,
-             min_rows: int = MIN_HOT_ROWS) -> DataFrame:
-    """Keys of ``child`` holding more than ``hot_share`` of its rows; at most ``1/hot_share`` rows."""
-    counts = child.where(_all_present(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).scalar()
-    threshold = F.greatest(F.lit(hot_share) * total, F.lit(min_rows))
-    return counts.where(F.col("_n") > threshold).select(*keys)
+def hot_keys(source: DataFrame, keys: str | list[str], hot_rows: int = HOT_ROWS,
+             max_hot: int = MAX_HOT, counts: DataFrame | None = None) -> DataFrame:
+    """Up to ``max_hot`` keys of ``source`` with more than ``hot_rows`` rows, with their salt count.
+
+    ``counts`` may supply an existing per-key aggregate with a ``__n`` row count column.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    if counts is None:
+        counts = source.where(_all_present(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    salts = F.least(F.lit(MAX_SALTS), F.ceil(F.col("__n") / F.lit(hot_rows))).cast("int")
+    return (counts.where(_all_present(keys) & (F.col("__n") > hot_rows))
+            .orderBy(F.col("__n").desc()).limit(max_hot)
+            .select(*keys, F.greatest(salts, F.lit(2)).alias(_NSALT)))
 
 
 def lookup_join(child: DataFrame, parent: DataFrame, keys: str | list[str], how: str = "left",
-                hot_share: float = HOT_SHARE, min_rows: int = MIN_HOT_ROWS) -> DataFrame:
+                hot: DataFrame | None = None, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Join ``child`` to ``parent`` (unique on ``keys``) with ``how`` in left, inner, left_semi, left_anti.
 
     Returns the child's columns followed by the parent's non-key columns (for left and inner).
@@ -54,31 +70,21 @@ def lookup_join(child: DataFrame, parent: DataFrame, keys: str | list[str], how:
     keys = [keys] if isinstance(keys, str) else list(keys)
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
-    present = _all_present(keys)
-    hot = F.broadcast(hot_keys(child, keys, hot_share, min_rows).withColumn(_HOT, F.lit(True)))
-
-    # Parent rows of hot keys: a map-side filter of the parent against the bounded broadcast.
-    hot_parent = parent.join(hot, keys, "inner").drop(_HOT)
-    cold = child.where(present).join(hot.select(*keys), keys, "left_anti")
-
-    if how == "left":
-        # Hot rows and NULL-key rows are resolved map-side against the bounded broadcast.
-        mapped = (child.join(hot, keys, "left")
-                  .join(F.broadcast(hot_parent), keys, "left")
-                  .where(F.col(_HOT) | ~present)
-                  .drop(_HOT))
-        joined = mapped.unionByName(cold.join(parent, keys, "left"))
-    elif how == "inner":
-        mapped = child.join(F.broadcast(hot_parent), keys, "inner")
-        joined = mapped.unionByName(cold.join(parent, keys, "inner"))
-    elif how == "left_semi":
-        mapped = child.join(F.broadcast(hot_parent.select(*keys)), keys, "left_semi")
-        joined = mapped.unionByName(cold.join(parent.select(*keys), keys, "left_semi"))
-    else:
-        flagged = child.join(hot, keys, "left").join(
-            F.broadcast(hot_parent.select(*keys).withColumn("__assay_found", F.lit(True))), keys, "left")
-        mapped = flagged.where((F.col(_HOT) & F.col("__assay_found").isNull()) | ~present).drop(
-            _HOT, "__assay_found")
-        joined = mapped.unionByName(cold.join(parent.select(*keys), keys, "left_anti"))
+    if hot is None:
+        hot = hot_keys(child, keys, hot_rows)
+    hot = F.broadcast(hot.select(*keys, _NSALT))
+
+    spread = F.xxhash64(*[F.col(c) for c in child.columns]) + F.spark_partition_id()
+    salt = (F.when(~_all_present(keys), F.pmod(spread, F.lit(NULL_SPREAD)))
+            .otherwise(F.pmod(spread, F.coalesce(F.col(_NSALT), F.lit(1)))))
+    salted_child = child.join(hot, keys, "left").withColumn(_SALT, salt.cast("int")).drop(_NSALT)
+
+    parent = parent.where(_all_present(keys))
+    if how in ("left_semi", "left_anti"):
+        parent = parent.select(*keys)
+    replicas = F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_NSALT), F.lit(1)) - 1))
+    salted_parent = parent.join(hot, keys, "left").select("*", replicas.alias(_SALT)).drop(_NSALT)
+
+    joined = salted_child.join(salted_parent, keys + [_SALT], how).drop(_SALT)
     order = child.columns + [c for c in joined.columns if c not in child.columns]
     return joined.select(*order)

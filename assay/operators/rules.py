@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assay.functions.dates import calendar_age
-from assay.operators.lookup import lookup_join
+from assay.operators.lookup import hot_keys, lookup_join
 
 FAILS = "__fails"
 _RID = "__rid"
@@ -54,9 +54,13 @@ class Check:
     def counts(self, tables: Tables) -> DataFrame:
         raise NotImplementedError
 
-    def flag(self, tables: Tables) -> DataFrame:
+    def annotate(self, df: DataFrame, tables: Tables, name: str) -> DataFrame:
+        """Add Boolean column ``name`` (true = the row fails) to rows of the checked table."""
         raise NotImplementedError
 
+    def flag(self, tables: Tables) -> DataFrame:
+        return self.annotate(tables[self.table], tables, FAILS)
+
 
 @dataclass(frozen=True)
 class RowCheck(Check):
@@ -72,8 +76,8 @@ class RowCheck(Check):
         return tables[self.table].agg(
             *_checked_failed(F.count(F.lit(1)), F.count_if(self.condition())))
 
-    def flag(self, tables: Tables) -> DataFrame:
-        return tables[self.table].withColumn(FAILS, self.condition())
+    def annotate(self, df: DataFrame, tables: Tables, name: str) -> DataFrame:
+        return df.withColumn(name, self.condition())
 
 
 def _group_key(cols: Sequence[str]) -> tuple[list[Column], list[str]]:
@@ -102,8 +106,9 @@ class UniqueCheck(Check):
         return groups.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("records_checked"),
                           F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("records_failed"))
 
-    def flag(self, tables: Tables) -> DataFrame:
-        return flag_surplus(tables[self.table], list(self.cols)).withColumnRenamed("__surplus", FAILS)
+    def annotate(self, df: DataFrame, tables: Tables, name: str) -> DataFrame:
+        # Apply to rows straight from a scan: the tie-break row id must be reproducible.
+        return flag_surplus(df, list(self.cols), order=list(tables[self.table].columns), flag=name)
 
 
 def flag_surplus(df: DataFrame, cols: list[str], order: list[str] | None = None,
@@ -119,8 +124,10 @@ def flag_surplus(df: DataFrame, cols: list[str], order: list[str] | None = None,
     key_exprs, key_names = _group_key(cols)
     rows = df.withColumn(_RID, F.monotonically_increasing_id()).select("*", *key_exprs)
     first = (rows.groupBy(*key_names)
-             .agg(F.min(F.struct(*[F.col(c) for c in order], F.col(_RID))).getField(_RID).alias("__first")))
-    tagged = lookup_join(rows, first, key_names, "left")
+             .agg(F.min(F.struct(*[F.col(c) for c in order], F.col(_RID))).getField(_RID).alias("__first"),
+                  F.count(F.lit(1)).alias("__n")))
+    hot = hot_keys(rows, key_names, counts=first)
+    tagged = lookup_join(rows, first.drop("__n"), key_names, "left", hot=hot)
     return tagged.withColumn(flag, F.col(_RID) != F.col("__first")).drop(_RID, "__first", *key_names)
 
 
@@ -154,10 +161,10 @@ class ReferenceCheck(Check):
         return (tables[self.parent].where(F.col(self.parent_col).isNotNull())
                 .select(F.col(self.parent_col).alias(self.col)).distinct())
 
-    def flag(self, tables: Tables) -> DataFrame:
+    def annotate(self, df: DataFrame, tables: Tables, name: str) -> DataFrame:
         keys = self.parent_keys(tables).withColumn("__found", F.lit(True))
-        joined = lookup_join(tables[self.table], keys, self.col, "left")
-        return joined.withColumn(FAILS, F.col("__found").isNull()).drop("__found")
+        joined = lookup_join(df, keys, self.col, "left", hot=hot_keys(tables[self.table], self.col))
+        return joined.withColumn(name, F.col("__found").isNull()).drop("__found")
 
 
 @dataclass(frozen=True)
@@ -198,10 +205,10 @@ class ParentCheck(Check):
         bad = F.col("__applies") & F.coalesce(self.compare(F.col("__value"), F.col("__expected")), F.lit(False))
         return joined.agg(*_checked_failed(F.sum("n"), F.sum(F.when(bad, F.col("n")).otherwise(0))))
 
-    def flag(self, tables: Tables) -> DataFrame:
-        joined = lookup_join(tables[self.table], self.expected(tables), self.key, "left")
+    def annotate(self, df: DataFrame, tables: Tables, name: str) -> DataFrame:
+        joined = lookup_join(df, self.expected(tables), self.key, "left", hot=hot_keys(tables[self.table], self.key))
         bad = self._applies() & F.coalesce(self.compare(F.col(self.col), F.col("__expected")), F.lit(False))
-        return joined.withColumn(FAILS, bad).drop("__expected")
+        return joined.withColumn(name, bad).drop("__expected")
 
 
 @dataclass(frozen=True)

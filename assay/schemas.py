@@ -123,3 +123,6 @@ CUSTOMER_COLUMNS = [f.name for f in CUSTOMERS.fields]
 PREMIUM_COLUMNS = [f.name for f in PREMIUMS.fields]
 CLAIM_COLUMNS = [f.name for f in CLAIMS.fields]
 RESULT_COLUMNS = [f.name for f in RESULTS.fields]
+
+# Name under which a book folder stores its results log.
+CHECK_LOG_NAME = "check_log"
