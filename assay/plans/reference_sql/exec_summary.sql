@@ -1,10 +1,10 @@
 WITH p AS (
-  SELECT count_if(status = 'In-Force') AS inforce_policies,
+  SELECT count(*) FILTER (WHERE status = 'In-Force') AS inforce_policies,
          sum(CASE WHEN status = 'In-Force' THEN sum_assured END) AS total_exposure,
          sum(CASE WHEN status = 'In-Force' AND monthly_premium > 0 THEN
                CASE WHEN payment_frequency = 'Annual' THEN monthly_premium ELSE monthly_premium * 12 END END)
            AS annual_premium_income,
-         count_if(status = 'Lapsed') AS lapsed, count(*) AS total
+         count(*) FILTER (WHERE status = 'Lapsed') AS lapsed, count(*) AS total
   FROM policies
 ), r AS (
   SELECT CAST((SELECT sum(claim_amount) FROM claims WHERE decision = 'Approved') * 100 AS HUGEINT) AS n,

@@ -1,6 +1,6 @@
 WITH latest AS (SELECT * FROM check_log WHERE run_id = (SELECT max(run_id) FROM check_log)),
 g AS (
-  SELECT dimension, count(*) AS rules, count_if(coalesce(records_failed <> 0, true)) AS failing_rules,
+  SELECT dimension, count(*) AS rules, count(*) FILTER (WHERE coalesce(records_failed <> 0, true)) AS failing_rules,
          coalesce(sum(records_checked), 0) AS records_checked, coalesce(sum(records_failed), 0) AS records_failed
   FROM latest GROUP BY dimension
 )

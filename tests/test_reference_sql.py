@@ -16,7 +16,7 @@ QUERIES = sorted(reference_queries())
 
 
 def _job(name: str):
-    return getattr(jobs, name, None) or getattr(jobs, f"{name}_job")
+    return getattr(jobs, f"{name}_job", None) or getattr(jobs, name)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
