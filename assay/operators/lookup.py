@@ -74,9 +74,11 @@ def lookup_join(child: DataFrame, parent: DataFrame, keys: str | list[str], how:
         hot = hot_keys(child, keys, hot_rows)
     hot = F.broadcast(hot.select(*keys, _NSALT))
 
+    # Only rows of hot or NULL keys are hashed; every other row takes salt 0.
     spread = F.xxhash64(*[F.col(c) for c in child.columns]) + F.spark_partition_id()
     salt = (F.when(~_all_present(keys), F.pmod(spread, F.lit(NULL_SPREAD)))
-            .otherwise(F.pmod(spread, F.coalesce(F.col(_NSALT), F.lit(1)))))
+            .when(F.col(_NSALT).isNotNull(), F.pmod(spread, F.col(_NSALT)))
+            .otherwise(F.lit(0)))
     salted_child = child.join(hot, keys, "left").withColumn(_SALT, salt.cast("int")).drop(_NSALT)
 
     parent = parent.where(_all_present(keys))

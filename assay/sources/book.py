@@ -55,10 +55,12 @@ def table_path(path: str, name: str) -> str:
 def load_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read one Parquet table under ``schema``, checking the stored schema first.
 
-    Only the Parquet footers are read for the check. Columns are cast to the declared types, which
-    is a no-op when they already match, and the declared column order is kept.
+    The stored schema comes from the Parquet footers, read once for both the check and the scan.
+    Columns are cast to the declared types, which is a no-op when they already match, and the
+    declared column order is kept.
     """
-    stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    df = spark.read.parquet(path)
+    stored = {f.name: f.dataType for f in df.schema.fields}
     problems = []
     for field in schema.fields:
         if field.name not in stored:
@@ -70,7 +72,6 @@ def load_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
             )
     if problems:
         raise SchemaMismatch(f"{path}: " + "; ".join(problems))
-    df = spark.read.parquet(path)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
