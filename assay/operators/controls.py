@@ -155,3 +155,65 @@ def validated_book(book: Book, rules: Sequence[Rule], block_on: Iterable[str] =
     customers, policies = validated_parents(book, rules, block_on)
     premiums, claims = validated_children(book.premiums, book.claims, policies)
     return Book(customers=customers, policies=policies, premiums=premiums, claims=claims)
+
+
+def _policy_facts(policies: DataFrame, value: str, alias: str) -> DataFrame:
+    """One row per policy id: the smallest non-NULL ``value`` and the smallest non-NULL product."""
+    return (policies.where(F.col("policy_id").isNotNull()).groupBy("policy_id")
+            .agg(F.min(value).alias(alias), F.min("product").alias("product")))
+
+
+def _times(amount: Column, n: Column) -> Column:
+    return amount * n.cast("decimal(20,0)")
+
+
+def reconciliation_summary(premiums: DataFrame, policies: DataFrame, tolerance: Decimal | str = Decimal("0.01"),
+                           paid_status: str = "Paid") -> DataFrame:
+    """Paid premiums per product, payment month and reconciliation outcome, with their amounts.
+
+    Outcomes are those of ``reconcile_premiums`` row by row; ``product`` is the smallest non-NULL
+    product among the policy rows of the id (NULL for orphans and NULL ids), ``payment_month`` the
+    first day of the payment's month. ``total_expected`` and ``total_difference`` sum over rows
+    where they are known, so they are NULL for a group of unverifiable payments.
+
+    Paid premiums are first collapsed to ``(policy_id, month, amount)`` with a count, which Spark
+    combines map-side: a group scheme holding a tenth of all premiums becomes a few hundred rows
+    before the policy lookup, so the join carries no hot key.
+    """
+    paid = (premiums.where(F.col("status") == paid_status)
+            .groupBy("policy_id", F.trunc("payment_date", "month").alias("payment_month"), "amount")
+            .agg(F.count(F.lit(1)).alias("n")))
+    joined = paid.join(_policy_facts(policies, "monthly_premium", "expected"), "policy_id", "left")
+    diff = (F.col("amount") - F.col("expected")).cast("decimal(15,2)")
+    tol = F.lit(Decimal(str(tolerance)))
+    outcome_col = (F.when(diff.isNull(), F.lit("unverifiable"))
+                   .when(F.abs(diff) <= tol, F.lit("matched")).otherwise(F.lit("mismatch")))
+    n = F.col("n")
+    return (joined.groupBy("product", "payment_month", outcome_col.alias("outcome"))
+            .agg(F.sum(n).cast("long").alias("payments"),
+                 F.sum(_times(F.col("amount"), n)).cast("decimal(24,2)").alias("total_amount"),
+                 F.sum(_times(F.col("expected"), n)).cast("decimal(24,2)").alias("total_expected"),
+                 F.sum(_times(diff, n)).cast("decimal(25,2)").alias("total_difference")))
+
+
+def claim_guard_summary(claims: DataFrame, policies: DataFrame) -> DataFrame:
+    """Per product and decision: claims, the non-approvable ones, their amount and excess over cover.
+
+    A claim is non-approvable exactly when ``claim_guard`` says so (amount strictly above the
+    smallest non-NULL cover of its policy id). ``product`` is the smallest non-NULL product of the
+    policy id, NULL for orphans. Amounts of the non-approvable claims are summed, 0.00 when there
+    are none. Claims are collapsed to ``(policy_id, decision, claim_amount)`` before the lookup.
+    """
+    grouped = (claims.groupBy("policy_id", "decision", "claim_amount")
+               .agg(F.count(F.lit(1)).alias("n")))
+    joined = grouped.join(_policy_facts(policies, "sum_assured", "cover"), "policy_id", "left")
+    over = F.coalesce(F.col("claim_amount") > F.col("cover"), F.lit(False))
+    n = F.col("n")
+    zero = F.lit(Decimal("0.00"))
+    return (joined.groupBy("product", "decision")
+            .agg(F.sum(n).cast("long").alias("claims"),
+                 F.sum(F.when(over, n).otherwise(0)).cast("long").alias("non_approvable"),
+                 F.coalesce(F.sum(F.when(over, _times(F.col("claim_amount"), n))), zero)
+                 .cast("decimal(24,2)").alias("non_approvable_amount"),
+                 F.coalesce(F.sum(F.when(over, _times(F.col("claim_amount") - F.col("cover"), n))), zero)
+                 .cast("decimal(24,2)").alias("excess_over_cover")))

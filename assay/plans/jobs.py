@@ -308,6 +308,18 @@ def premium_reconciliation(spark: SparkSession, path: str) -> DataFrame:
     return K.reconcile_premiums(b.premiums, b.policies, Decimal("0.01"))
 
 
+def premium_reconciliation_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Paid premiums per product, month and reconciliation outcome, for the finance control report."""
+    b = _book(spark, path)
+    return K.reconciliation_summary(b.premiums, b.policies, Decimal("0.01"))
+
+
+def claim_guard_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Non-approvable claims and their excess over cover, per product and decision."""
+    b = _book(spark, path)
+    return K.claim_guard_summary(b.claims, b.policies)
+
+
 def _validated(spark: SparkSession, path: str, name: str = "validated") -> tuple[Book, Book]:
     """The raw book and its validated form, written out and read back (lineage cut at the write)."""
     book = _book(spark, path)
