@@ -21,11 +21,19 @@ def _meta(rule: Rule) -> list[Column]:
             F.lit(rule.table_name).alias("table_name")]
 
 
+def _condition(rule: Rule) -> Column:
+    """The non-NULL failure condition of a row rule."""
+    check = rule.check
+    if not isinstance(check, RowCheck):
+        raise TypeError(f"{rule.rule_id} is not a row rule")
+    return check.condition()
+
+
 def _row_rules_of_table(tables: Tables, table: str, rules: list[Rule]) -> DataFrame:
     """All row rules on one table in a single scan and aggregate, unpivoted to one row per rule."""
     aggs = [F.count(F.lit(1)).alias("__checked")]
     for i, r in enumerate(rules):
-        aggs.append(F.count_if(r.check.condition()).alias(f"__f{i}"))  # type: ignore[attr-defined]
+        aggs.append(F.count_if(_condition(r)).alias(f"__f{i}"))
     one = tables[table].agg(*aggs)
     entries = F.array(*[F.struct(*_meta(r), F.col(f"__f{i}").alias("__failed"))
                         for i, r in enumerate(rules)])
@@ -105,9 +113,26 @@ def scorecard(results: DataFrame) -> DataFrame:
 
 
 def exceptions(tables: Tables, rules: Sequence[Rule], key_of: dict[str, str]) -> DataFrame:
-    """One row per failing row and rule: ``rule_id``, ``table_name`` and the row's ``record_key``."""
+    """One row per failing row and rule: ``rule_id``, ``table_name`` and the row's ``record_key``.
+
+    Row rules on the same table share one scan: each row yields the rules it fails, exploded into
+    one output row per failure. Keyed rules flag their table with their own lookups.
+    """
     parts = []
+    by_table: dict[str, list[Rule]] = {}
     for r in rules:
+        if isinstance(r.check, RowCheck):
+            by_table.setdefault(r.check.table, []).append(r)
+    for table, rs in by_table.items():
+        failures = F.array_compact(F.array(*[
+            F.when(_condition(r), F.struct(F.lit(r.rule_id).alias("rule_id"), F.lit(r.table_name).alias("table_name")))
+            for r in rs]))
+        parts.append(tables[table]
+                     .select(F.col(key_of[table]).cast("string").alias("record_key"), F.explode(failures).alias("f"))
+                     .select("f.rule_id", "f.table_name", "record_key"))
+    for r in rules:
+        if isinstance(r.check, RowCheck):
+            continue
         flagged = r.check.flag(tables)
         parts.append(flagged.where(F.col(FAILS)).select(
             F.lit(r.rule_id).alias("rule_id"), F.lit(r.table_name).alias("table_name"),
