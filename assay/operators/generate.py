@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from assay.functions.draws import draw
 from assay.plans.insurance import PROVINCES
+from assay.sources.book import Book, load_book, save_book
 
 # Category values of the generated book, in the order draws index them.
 PRODUCTS = ("Life Cover", "Funeral Cover", "Disability Cover", "Critical Illness", "Credit Life")
@@ -220,8 +221,6 @@ def generate_book(spark: SparkSession, path: str, n_customers: int = 4000, n_pol
     The clean tables are written first (under ``path/clean``) so that the defects are planted on
     stored rows: the lineage is cut and every injection reads a deterministic scan.
     """
-    from assay.sources.book import load_book, save_book, Book
-
     customers = gen_customers(spark, n_customers, seed)
     policies = gen_policies(spark, n_policies, n_customers, seed)
     clean = f"{path.rstrip('/')}/clean"
