@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from assay.functions.draws import draw
 from assay.plans.insurance import PROVINCES
-from assay.sources.book import Book, load_book, save_book
+from assay.sources.book import Book, read_saved_book, save_book
 
 # Category values of the generated book, in the order draws index them.
 PRODUCTS = ("Life Cover", "Funeral Cover", "Disability Cover", "Critical Illness", "Credit Life")
@@ -225,5 +225,5 @@ def generate_book(spark: SparkSession, path: str, n_customers: int = 4000, n_pol
     policies = gen_policies(spark, n_policies, n_customers, seed)
     clean = f"{path.rstrip('/')}/clean"
     save_book(Book(customers, policies, gen_premiums(policies, seed), gen_claims(policies, seed)), clean)
-    book = load_book(spark, clean)
+    book = read_saved_book(spark, clean)
     save_book(Book(*defect_preset(*book, seed=seed)), path)

@@ -7,8 +7,11 @@ shuffle join sends every row of such a key to one task.
 ``lookup_join`` salts the hot keys instead:
 
 * hot keys are the keys with more than ``hot_rows`` rows, at most ``max_hot`` of them (the busiest
-  first), found with one aggregation that Spark combines map-side. That list is broadcast: its size
-  is bounded by ``max_hot`` whatever the data size;
+  first). They are counted on a seeded Bernoulli sample of the key column sized so that a key at the
+  threshold is expected about ``SAMPLE_HITS`` times: the count shuffles a sliver of the keys instead
+  of every distinct key, and a key holding a large share of the table cannot be missed. A key near
+  the threshold may fall either way, which only changes how its rows are spread, never the result.
+  That list is broadcast: its size is bounded by ``max_hot`` whatever the data size;
 * each row of a hot key gets a salt in ``0..s-1``, with ``s`` about ``rows / hot_rows``, and the
   parent row of that key is replicated ``s`` times, once per salt, so the key is spread over ``s``
   tasks. Rows with a NULL key never match and are spread the same way;
@@ -27,13 +30,17 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # A key is hot when it holds more rows than one task should join; each salt gets about this many.
 HOT_ROWS = 200_000
 # At most this many hot keys are salted (and broadcast); the busiest come first.
 MAX_HOT = 1_000
+# Expected sample hits of a key holding exactly ``hot_rows`` rows; sets the sampling fraction.
+SAMPLE_HITS = 100
+SAMPLE_SEED = 17
 # Upper bound on the salts of one key, and the spread given to rows whose key is NULL.
 MAX_SALTS = 4_096
 NULL_SPREAD = 64
@@ -50,15 +57,36 @@ def hot_keys(source: DataFrame, keys: str | list[str], hot_rows: int = HOT_ROWS,
              max_hot: int = MAX_HOT, counts: DataFrame | None = None) -> DataFrame:
     """Up to ``max_hot`` keys of ``source`` with more than ``hot_rows`` rows, with their salt count.
 
-    ``counts`` may supply an existing per-key aggregate with a ``__n`` row count column.
+    Row counts are estimated from a sample of ``SAMPLE_HITS / hot_rows`` of the rows (exact when
+    that is 1 or more). ``counts`` may supply an existing per-key aggregate with a ``__n`` row
+    count column instead.
+
+    The list is computed once, here, and returned as a small local table of at most ``max_hot``
+    rows (busiest first, ties by key). Both sides of a salted join read that same table, so they
+    agree on every key's salt count even when the sampled input would not replay row for row
+    (after a shuffle, say).
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if counts is None:
-        counts = source.where(_all_present(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+        fraction = SAMPLE_HITS / hot_rows
+        present = source.where(_all_present(keys)).select(*keys)
+        if fraction < 1:
+            present = present.sample(withReplacement=False, fraction=fraction, seed=SAMPLE_SEED)
+        scale = F.lit(1.0 / min(fraction, 1.0))
+        counts = present.groupBy(*keys).agg((F.count(F.lit(1)) * scale).alias("__n"))
     salts = F.least(F.lit(MAX_SALTS), F.ceil(F.col("__n") / F.lit(hot_rows))).cast("int")
-    return (counts.where(_all_present(keys) & (F.col("__n") > hot_rows))
-            .orderBy(F.col("__n").desc()).limit(max_hot)
-            .select(*keys, F.greatest(salts, F.lit(2)).alias(_NSALT)))
+    ranked = (counts.where(_all_present(keys) & (F.col("__n") > hot_rows))
+              .orderBy(F.col("__n").desc(), *[F.col(k).asc() for k in keys]).limit(max_hot)
+              .select(*keys, F.greatest(salts, F.lit(2)).alias(_NSALT)))
+    return _literal_table(source.sparkSession, ranked.collect(), ranked.schema)
+
+
+def _literal_table(spark: SparkSession, rows: list, schema: StructType) -> DataFrame:
+    """A small table whose rows are literals in the plan, built and read on the JVM side."""
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+    structs = [F.struct(*[F.lit(r[f.name]).cast(f.dataType).alias(f.name) for f in schema.fields]) for r in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
 
 
 def lookup_join(child: DataFrame, parent: DataFrame, keys: str | list[str], how: str = "left",

@@ -124,10 +124,8 @@ def flag_surplus(df: DataFrame, cols: list[str], order: list[str] | None = None,
     key_exprs, key_names = _group_key(cols)
     rows = df.withColumn(_RID, F.monotonically_increasing_id()).select("*", *key_exprs)
     first = (rows.groupBy(*key_names)
-             .agg(F.min(F.struct(*[F.col(c) for c in order], F.col(_RID))).getField(_RID).alias("__first"),
-                  F.count(F.lit(1)).alias("__n")))
-    hot = hot_keys(rows, key_names, counts=first)
-    tagged = lookup_join(rows, first.drop("__n"), key_names, "left", hot=hot)
+             .agg(F.min(F.struct(*[F.col(c) for c in order], F.col(_RID))).getField(_RID).alias("__first")))
+    tagged = lookup_join(rows, first, key_names, "left", hot=hot_keys(rows, key_names))
     return tagged.withColumn(flag, F.col(_RID) != F.col("__first")).drop(_RID, "__first", *key_names)
 
 

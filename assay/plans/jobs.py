@@ -30,7 +30,8 @@ from assay.operators.lookup import lookup_join
 from assay.plans import insurance as I
 from assay.schemas import BOOK_KEYS, BOOK_SCHEMAS, CHECK_LOG_NAME, POLICY_CAPTURE, RESULTS, RULE_CATALOG
 from assay.session import scratch_path
-from assay.sources.book import Book, book_shape, load_book, load_table, row_counts, save_book, table_path
+from assay.sources.book import (Book, book_shape, load_book, load_table, read_saved, read_saved_book, row_counts,
+                                save_book, save_table, table_path)
 from assay.sources.results_log import read_results, write_results as _write_results
 from assay.streaming import capture as SC
 
@@ -327,13 +328,13 @@ def _validated(spark: SparkSession, path: str, name: str = "validated") -> tuple
     rules = I.book_rules(valuation_date(spark), I.POLICY_RULES + I.CUSTOMER_RULES)
     target = scratch_path(spark, name)
     customers, policies = K.validated_parents(book, rules)
-    customers.write.mode("overwrite").parquet(table_path(target, "customers"))
-    policies.write.mode("overwrite").parquet(table_path(target, "policies"))
-    kept_policies = load_table(spark, table_path(target, "policies"), BOOK_SCHEMAS["policies"])
+    save_table(customers, table_path(target, "customers"), BOOK_SCHEMAS["customers"])
+    save_table(policies, table_path(target, "policies"), BOOK_SCHEMAS["policies"])
+    kept_policies = read_saved(spark, table_path(target, "policies"), BOOK_SCHEMAS["policies"])
     premiums, claims = K.validated_children(book.premiums, book.claims, kept_policies)
-    premiums.write.mode("overwrite").parquet(table_path(target, "premiums"))
-    claims.write.mode("overwrite").parquet(table_path(target, "claims"))
-    return book, load_book(spark, target)
+    save_table(premiums, table_path(target, "premiums"), BOOK_SCHEMAS["premiums"])
+    save_table(claims, table_path(target, "claims"), BOOK_SCHEMAS["claims"])
+    return book, read_saved_book(spark, target)
 
 
 def validated_book(spark: SparkSession, path: str) -> DataFrame:
@@ -397,8 +398,8 @@ def capture_merge_into_book(spark: SparkSession, path: str) -> DataFrame:
     """Upsert accepted captures into a copy of the policies table and read it back."""
     target = scratch_path(spark, "policies")
     merged = C.merge_captures(_book(spark, path).policies, _judged(spark, path))
-    merged.write.mode("overwrite").parquet(target)
-    return load_table(spark, target, BOOK_SCHEMAS["policies"])
+    save_table(merged, target, BOOK_SCHEMAS["policies"])
+    return read_saved(spark, target, BOOK_SCHEMAS["policies"])
 
 
 def _capture_stream(spark: SparkSession, path: str) -> DataFrame:
@@ -454,7 +455,7 @@ def save_book_job(spark: SparkSession, path: str) -> DataFrame:
     book = _book(spark, path)
     save_book(book, target)
     save_book(book, target)
-    return row_counts(load_book(spark, target).tables())
+    return row_counts(read_saved_book(spark, target).tables())
 
 
 def row_counts_job(spark: SparkSession, path: str) -> DataFrame:

@@ -75,11 +75,21 @@ def load_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def read_saved(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a table this library wrote under ``schema``: no footer check, no inference job."""
+    return spark.read.schema(schema).parquet(path)
+
+
 def load_book(spark: SparkSession, path: str) -> Book:
     """The four book tables stored as ``<path>/<table>.parquet``."""
     return Book(**{name: load_table(spark, table_path(path, name), s) for name, s in BOOK_SCHEMAS.items()})
 
 
+def read_saved_book(spark: SparkSession, path: str) -> Book:
+    """A book written by ``save_book`` (or a job of this library), read under the declared schemas."""
+    return Book(**{name: read_saved(spark, table_path(path, name), s) for name, s in BOOK_SCHEMAS.items()})
+
+
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """One ``(table_name, rows)`` row per table, repeated and all-NULL rows included."""
     parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
@@ -98,7 +108,12 @@ def book_shape(book: Book) -> DataFrame:
     return counts.select("table_name", "rows", width[F.col("table_name")].cast("int").alias("columns"))
 
 
+def save_table(df: DataFrame, path: str, schema: T.StructType) -> None:
+    """Overwrite ``path`` with ``df`` in the declared column order and types (readable by ``read_saved``)."""
+    df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]).write.mode("overwrite").parquet(path)
+
+
 def save_book(book: Book, path: str) -> None:
     """Replace the stored book tables with ``book``: each table is overwritten, never appended to."""
     for name, df in book.tables().items():
-        df.select(*BOOK_SCHEMAS[name].fieldNames()).write.mode("overwrite").parquet(table_path(path, name))
+        save_table(df, table_path(path, name), BOOK_SCHEMAS[name])

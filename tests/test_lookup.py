@@ -39,6 +39,17 @@ def test_hot_keys_are_bounded(spark, skewed):
     assert len(hot) == 3 and hot[0].k == "hot"
 
 
+def test_hot_keys_from_a_sample(spark, skewed):
+    # With a threshold of 500 rows the counts come from a 20% sample: the key owning 3000 rows is
+    # found, the keys of about 100 rows are not, and the join still equals the plain join.
+    child, parent = skewed
+    hot = hot_keys(child, "k", hot_rows=500).collect()
+    assert [r.k for r in hot] == ["hot"] and hot[0]["__assay_nsalt"] >= 5
+    got = lookup_join(child, parent, "k", "left", hot_rows=500)
+    want = child.join(parent, "k", "left").select(*got.columns)
+    assert _sorted(got.collect()) == _sorted(want.collect())
+
+
 def test_surplus_flags_in_a_salted_group(spark):
     # 3000 identical copies of one row plus two other versions of the same key and a NULL-key group.
     rows = [("a", 1)] * 3000 + [("a", 0), ("a", 2), (None, 5), (None, 5), ("b", 1)]
