@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assay.functions.rounding import percent, round_ratio
+from assay.operators.rules import Rule, UniqueCheck
+from assay.operators.suite import evaluate
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -125,12 +127,65 @@ def claim_amount_percentiles(claims: DataFrame, accuracy: int = PERCENTILE_ACCUR
                     F.col("p")[2].cast("decimal(14,2)").alias("p99")))
 
 
-def failure_rate_estimate(counts: DataFrame) -> DataFrame:
-    """Failure rate and a 95% normal-approximation margin from sampled rule counts."""
-    p = F.col("records_failed") / F.col("records_checked")
-    margin = F.lit(1.96) * F.sqrt(p * (F.lit(1) - p) / F.col("records_checked"))
+# Sampling resolution: rows are kept when a hash of their contents falls below fraction x this.
+SAMPLE_BUCKETS = 1_000_000
+
+
+def sample_rows(df: DataFrame, fraction: float, seed: int, by: tuple[str, ...] | None = None) -> DataFrame:
+    """Rows whose hash (with ``seed``) falls in the first ``fraction`` of the hash range.
+
+    The hash covers the row's contents, or only the ``by`` columns to keep or drop whole groups of
+    equal ``by`` values together. The choice depends on the data and the seed only, so the same
+    rows are kept under any partitioning and after any retry.
+    """
+    cols = list(by) if by else df.columns
+    bucket = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]), F.lit(SAMPLE_BUCKETS))
+    return df.where(bucket < F.lit(int(fraction * SAMPLE_BUCKETS)))
+
+
+def estimate_failure_rates(tables: dict[str, DataFrame], rules: list[Rule], fraction: float = 0.1,
+                           seed: int = 7) -> DataFrame:
+    """Each rule's failure rate from a seeded sample of the table it checks, with a 95% interval.
+
+    Rules that check the same table are evaluated together on one sample of it (row rules then share
+    one scan); parent tables used for lookups stay whole, so sampling never invents orphans.
+    Uniqueness rules sample whole key groups (by a hash of the key), so a group's surplus copies are
+    kept or dropped with it and the surplus rate is estimated without bias.
+    """
+    groups: dict[tuple[str, tuple[str, ...] | None], list[Rule]] = {}
+    for r in rules:
+        by = r.check.cols if isinstance(r.check, UniqueCheck) else None
+        groups.setdefault((r.check.table, by), []).append(r)
+    parts = []
+    for (table, by), rs in groups.items():
+        sampled = dict(tables)
+        sampled[table] = sample_rows(tables[table], fraction, seed, by)
+        parts.append(evaluate(sampled, rs))
+    order = {r.rule_id: i for i, r in enumerate(rules)}
+    rank = F.create_map(*[x for k, v in order.items() for x in (F.lit(k), F.lit(v))])
+    counts = _union(parts).withColumn("__o", rank[F.col("rule_id")]).orderBy("__o").drop("__o")
+    return failure_rate_estimate(counts)
+
+
+# Normal quantile of a two-sided 95% interval.
+Z95 = 1.96
+
+
+def failure_rate_estimate(counts: DataFrame, z: float = Z95) -> DataFrame:
+    """Failure rate and its Wilson score interval (95% by default) from sampled rule counts.
+
+    The Wilson interval stays informative when a sample finds no failures (the upper bound is then
+    about z^2 / n), where the plain normal approximation would claim a margin of zero.
+    """
+    n = F.col("records_checked").cast("double")
+    p = F.try_divide(F.col("records_failed").cast("double"), n)
+    z2 = F.lit(z * z)
+    denom = F.lit(1.0) + z2 / n
+    center = (p + z2 / (F.lit(2.0) * n)) / denom
+    half = F.lit(z) / denom * F.sqrt(p * (F.lit(1.0) - p) / n + z2 / (F.lit(4.0) * n * n))
     return counts.select(
         "rule_id", F.col("records_checked").alias("sampled_rows"), F.col("records_failed").alias("sampled_failures"),
         round_ratio(F.col("records_failed") * F.lit(100), F.col("records_checked"), 4, "decimal(9,4)")
         .alias("estimated_failure_pct"),
-        F.round(margin * 100, 4).alias("margin_pct"))
+        F.round(F.greatest(center - half, F.lit(0.0)) * 100, 4).alias("lower_pct"),
+        F.round(F.least(center + half, F.lit(1.0)) * 100, 4).alias("upper_pct"))

@@ -144,18 +144,7 @@ def sampled_rule_estimate(spark: SparkSession, path: str, fraction: float = 0.1,
     partitioning); parent tables used for lookups stay whole so orphans are not overstated.
     """
     book = _book(spark, path)
-    rules = I.book_rules(valuation_date(spark))
-    parts = []
-    for r in rules:
-        tables = book.tables()
-        t = tables[r.check.table]
-        bucket = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in t.columns]), F.lit(1_000_000))
-        tables[r.check.table] = t.where(bucket < F.lit(int(fraction * 1_000_000)))
-        parts.append(S.evaluate(tables, [r]))
-    counts = parts[0]
-    for p in parts[1:]:
-        counts = counts.unionByName(p)
-    return P.failure_rate_estimate(counts)
+    return P.estimate_failure_rates(book.tables(), I.book_rules(valuation_date(spark)), fraction, seed)
 
 
 # Results log -------------------------------------------------------------------------------------
