@@ -5,11 +5,15 @@ All rows are invented for the tests; expected values were worked out by hand.
 
 from __future__ import annotations
 
+import contextlib
+import io
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from assay.operators import controls as K
+from assay.sources.book import load_book
+from tests.conftest import folder
 from tests.fixtures import CLAIM_ROWS, d, edge_book
 
 D = Decimal
@@ -74,3 +78,14 @@ def test_claim_guard_summary_agrees_with_guard(spark):
     guarded = K.claim_guard(b.claims, b.policies).where(~F.col("approvable")).count()
     total = K.claim_guard_summary(b.claims, b.policies).agg(F.sum("non_approvable")).first()[0]
     assert total == guarded
+
+
+def test_reconciliation_summary_plan_pushes_the_filter_and_prunes_columns(spark):
+    b = load_book(spark, folder("sf0.01"))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        K.reconciliation_summary(b.premiums, b.policies).explain("formatted")
+    text = out.getvalue()
+    assert "EqualTo(status,Paid)" in text
+    assert "ReadSchema: struct<policy_id:string,payment_date:date,amount:decimal(14,2),status:string>" in text
+    assert "PythonUDF" not in text and "BatchEvalPython" not in text and "ArrowEvalPython" not in text
