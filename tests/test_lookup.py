@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,3 +61,16 @@ def test_surplus_flags_in_a_salted_group(spark):
     kept = _sorted((r.k, r.v) for r in flagged.where(~F.col("__surplus")).collect())
     assert kept == _sorted([(None, 5), ("a", 0), ("b", 1)])
     assert flagged.count() == len(rows)
+
+
+def test_hot_list_is_fixed_once(spark, skewed):
+    # The list is materialised when it is built: its plan holds literals only, so both sides of a
+    # salted join read the same keys even when the input would not replay row for row.
+    child, _ = skewed
+    hot = hot_keys(child.repartition(4), "k", hot_rows=500)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        hot.explain()
+    plan = out.getvalue()
+    assert "Sample" not in plan and "Exchange" not in plan and "Aggregate" not in plan
+    assert hot.collect() == hot.collect()
