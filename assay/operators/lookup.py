@@ -67,6 +67,8 @@ def hot_keys(source: DataFrame, keys: str | list[str], hot_rows: int = HOT_ROWS,
     (after a shuffle, say).
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
+    if hot_rows < 1:
+        raise ValueError(f"hot_rows must be at least 1, got {hot_rows}")
     if counts is None:
         fraction = SAMPLE_HITS / hot_rows
         present = source.where(_all_present(keys)).select(*keys)

@@ -152,6 +152,8 @@ def estimate_failure_rates(tables: dict[str, DataFrame], rules: list[Rule], frac
     Uniqueness rules sample whole key groups (by a hash of the key), so a group's surplus copies are
     kept or dropped with it and the surplus rate is estimated without bias.
     """
+    if not 0 < fraction <= 1:
+        raise ValueError(f"sample fraction must lie in (0, 1], got {fraction}")
     groups: dict[tuple[str, tuple[str, ...] | None], list[Rule]] = {}
     for r in rules:
         by = r.check.cols if isinstance(r.check, UniqueCheck) else None

@@ -23,7 +23,8 @@ def write_results(results: DataFrame, path: str) -> None:
     in parallel. The count is explicit so that adaptive execution does not merge the writers back
     into one task for a small log.
     """
-    writers = min(int(results.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), MAX_WRITERS)
+    setting = results.sparkSession.conf.get("spark.sql.shuffle.partitions", "200") or "200"
+    writers = min(int(setting), MAX_WRITERS) if setting.isdigit() else MAX_WRITERS
     (results.select(*RESULT_COLUMNS)
      .repartition(writers, "run_id")
      .write.mode("overwrite")
