@@ -12,9 +12,10 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from assay.operators import controls as K
+from assay.plans import insurance as I
 from assay.sources.book import load_book
 from tests.conftest import folder
-from tests.fixtures import CLAIM_ROWS, d, edge_book
+from tests.fixtures import AS_OF, CLAIM_ROWS, d, edge_book
 
 D = Decimal
 
@@ -89,3 +90,17 @@ def test_reconciliation_summary_plan_pushes_the_filter_and_prunes_columns(spark)
     assert "EqualTo(status,Paid)" in text
     assert "ReadSchema: struct<policy_id:string,payment_date:date,amount:decimal(14,2),status:string>" in text
     assert "PythonUDF" not in text and "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def _as_multiset(df):
+    return sorted((tuple(r) for r in df.collect()), key=lambda t: tuple((x is None, str(x)) for x in t))
+
+
+def test_control_outputs_do_not_depend_on_partitioning(spark):
+    one, many = edge_book(spark, premiums=PREMIUMS, partitions=1), edge_book(spark, premiums=PREMIUMS, partitions=7)
+    rules = I.book_rules(AS_OF, I.POLICY_RULES)
+    for build in (lambda b: K.reconciliation_summary(b.premiums, b.policies),
+                  lambda b: K.claim_guard_summary(b.claims, b.policies),
+                  lambda b: K.capture_gate(b.tables(), "policies", rules).select(
+                      "policy_id", "status", F.col("failed_rules").cast("string"), "outcome")):
+        assert _as_multiset(build(one)) == _as_multiset(build(many))
