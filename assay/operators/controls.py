@@ -13,6 +13,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assay.functions.rounding import percent
 from assay.operators.lookup import hot_keys, lookup_join
 from assay.operators.rules import ParentCheck, ReferenceCheck, RowCheck, Rule, Tables, UniqueCheck
 from assay.sources.book import Book
@@ -217,3 +218,33 @@ def claim_guard_summary(claims: DataFrame, policies: DataFrame) -> DataFrame:
                  .cast("decimal(24,2)").alias("non_approvable_amount"),
                  F.coalesce(F.sum(F.when(over, _times(F.col("claim_amount") - F.col("cover"), n))), zero)
                  .cast("decimal(24,2)").alias("excess_over_cover")))
+
+
+def premium_collection(premiums: DataFrame, policies: DataFrame, paid_status: str = "Paid",
+                       missed_status: str = "Missed") -> DataFrame:
+    """Premium rows per product and payment month: paid, missed and other, with the collection rate.
+
+    ``product`` is the smallest non-NULL product among the policy rows of the premium's policy id
+    (NULL for orphans and NULL ids) and ``payment_month`` the first day of the payment's month.
+    ``paid_amount`` sums the amounts of paid rows (0.00 when there are none);
+    ``collection_rate_pct`` is 100 x paid / payments, rounded half up to two places. Statuses are
+    matched exactly, so a row spelt differently counts as ``other``. Premiums are collapsed per
+    policy, month and status before the policy lookup, so no policy id is hot in the join.
+    """
+    status_class = (F.when(F.col("status") == paid_status, F.lit("paid"))
+                    .when(F.col("status") == missed_status, F.lit("missed")).otherwise(F.lit("other")))
+    grouped = (premiums.groupBy("policy_id", F.trunc("payment_date", "month").alias("payment_month"),
+                                status_class.alias("__class"))
+               .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount")))
+    products = (policies.where(F.col("policy_id").isNotNull()).groupBy("policy_id")
+                .agg(F.min("product").alias("product")))
+    joined = grouped.join(products, "policy_id", "left")
+    n, cls = F.col("n"), F.col("__class")
+    out = (joined.groupBy("product", "payment_month")
+           .agg(F.sum(n).cast("long").alias("payments"),
+                F.sum(F.when(cls == "paid", n).otherwise(0)).cast("long").alias("paid"),
+                F.sum(F.when(cls == "missed", n).otherwise(0)).cast("long").alias("missed"),
+                F.sum(F.when(cls == "other", n).otherwise(0)).cast("long").alias("other"),
+                F.coalesce(F.sum(F.when(cls == "paid", F.col("amount"))), F.lit(Decimal("0.00")))
+                .cast("decimal(24,2)").alias("paid_amount")))
+    return out.withColumn("collection_rate_pct", percent(F.col("paid"), F.col("payments")))

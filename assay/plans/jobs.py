@@ -311,6 +311,12 @@ def claim_guard_summary(spark: SparkSession, path: str) -> DataFrame:
     return K.claim_guard_summary(b.claims, b.policies)
 
 
+def premium_collection(spark: SparkSession, path: str) -> DataFrame:
+    """Paid, missed and other premium rows per product and payment month, with the collection rate."""
+    b = _book(spark, path)
+    return K.premium_collection(b.premiums, b.policies)
+
+
 def _validated(spark: SparkSession, path: str, name: str = "validated") -> tuple[Book, Book]:
     """The raw book and its validated form, written out and read back (lineage cut at the write)."""
     book = _book(spark, path)

@@ -104,3 +104,15 @@ def test_control_outputs_do_not_depend_on_partitioning(spark):
                   lambda b: K.capture_gate(b.tables(), "policies", rules).select(
                       "policy_id", "status", F.col("failed_rules").cast("string"), "outcome")):
         assert _as_multiset(build(one)) == _as_multiset(build(many))
+
+
+def test_premium_collection_by_product_and_month(spark):
+    b = edge_book(spark, premiums=PREMIUMS)
+    got = _summary(K.premium_collection(b.premiums, b.policies), ["product", "payment_month"])
+    assert got == {
+        ("Life Cover", d("2025-01-01")): (4, 3, 0, 1, D("300.01"), D("75.00")),     # 'PAID' counts as other
+        ("Life Cover", d("2025-02-01")): (2, 1, 1, 0, D("100.02"), D("50.00")),
+        ("Life Cover", None): (1, 1, 0, 0, D("450.00"), D("100.00")),
+        ("Funeral Cover", d("2025-01-01")): (2, 2, 0, 0, D("50.00"), D("100.00")),  # NULL amount adds nothing
+        (None, d("2025-01-01")): (2, 2, 0, 0, D("1009.97"), D("100.00")),
+    }
