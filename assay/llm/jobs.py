@@ -4,15 +4,25 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assay.llm.decontamination import find_items
 from assay.llm.hilbert_packing import pack
+from assay.llm.html_text import extract_text, trained_model
 from assay.llm.kd_shards import kd_shards, number_slots
+from assay.llm.labelled import labelled_sample
 from assay.llm.line_dedup import drop_boilerplate
+from assay.llm.ordinal_quality import fit_ordinal, grade
+from assay.llm.toxicity import Lexicon, fit_lexicon, score_toxicity
+from assay.llm.warc import read_archives, resolve_revisits, write_archives
+from assay.session import scratch_path
 
 SHARDS = 24
+#: Labelled documents that a model is fitted on, at most.
+LABELLED = 8_000
+#: Rated documents that the quality model is fitted on, at most.
+RATED = 4_000
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,3 +64,47 @@ def pack_documents(spark: SparkSession, folder: str, tokenizer_path: str | None
     """Every document's pieces in training sequences of 1,024 tokens, neighbours in wording side by side."""
     pieces = pack(_table(spark, folder, "documents"), tokenizer_path or default_tokenizer(), keep=["doc_id"])
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> Lexicon:
+    """The toxicity lexicon of at most ``LABELLED`` training documents; a fifth of all ids is held out."""
+    return fit_lexicon(labelled_sample(docs, labels.where(~held_out()), F.col("toxic"), LABELLED))
+
+
+def held_out() -> Column:
+    """Whether a document's id puts it among the fifth that no model learns from."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
+
+
+def score_document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score, and whether its label was held out."""
+    docs = _table(spark, folder, "documents")
+    scored = score_toxicity(docs, fit_toxicity(docs, _table(spark, folder, "labels")), keep=["doc_id"])
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def grade_document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's expected grade: 0 poor text, 1 good text that is toxic, 2 good text.
+
+    ``kept`` selects the documents that are good text more likely than not.
+    """
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    rating = F.when(F.col("quality") == 0, 0).when(F.col("quality") == 1, 2 - F.coalesce("toxic", F.lit(0)))
+    model = fit_ordinal(labelled_sample(docs, labels.where(~held_out()), rating, RATED), grades=3)
+    return grade(docs, model, keep=["doc_id"]).select(
+        "doc_id", held_out().alias("held_out"), "expected_grade", F.col("tails")[0].alias("p_good"),
+        F.col("tails")[1].alias("p_good_and_clean"), (F.col("tails")[0] >= 0.5).alias("kept"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's record, read back from WARC archives that hold each payload once."""
+    archives = scratch_path(spark, "warc")
+    files = write_archives(resolve_revisits(_table(spark, folder, "pages")), archives)
+    return read_archives(files, archives).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = _table(spark, folder, "pages")
+    return extract_text(pages, trained_model(), keep=["page_id", "url"]).withColumn("n_chars", F.length("text").cast("long"))
