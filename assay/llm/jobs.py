@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assay.llm.decontamination import find_items
+from assay.llm.embedding_dedup import link_embeddings
 from assay.llm.hilbert_packing import pack
 from assay.llm.html_text import extract_text, trained_model
 from assay.llm.kd_shards import kd_shards, number_slots
@@ -108,3 +109,8 @@ def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     pages = _table(spark, folder, "pages")
     return extract_text(pages, trained_model(), keep=["page_id", "url"]).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def link_near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's near duplicates under its label: their number and the group's smallest id."""
+    return link_embeddings(_table(spark, folder, "embeddings"))
