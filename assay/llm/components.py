@@ -1,7 +1,8 @@
-"""Connected components of a large graph."""
+"""Connected components of a large graph, and of the pairs that one task compares."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,3 +41,21 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+
+
+def spanning_pairs(near: np.ndarray) -> list[tuple[int, int]]:
+    """Few of the marked pairs of a row and a column, which connect whatever all of them connect."""
+    links, left = [], near.any(1)
+    columns_left = np.ones(near.shape[1], bool)
+    while left.any():
+        rows = np.array([np.argmax(left)])
+        left[rows] = False
+        while len(rows):
+            columns = np.flatnonzero(near[rows].any(0) & columns_left)
+            columns_left[columns] = False
+            links += zip(rows[near[np.ix_(rows, columns)].argmax(0)].tolist(), columns.tolist())
+            reached = np.flatnonzero(near[:, columns].any(1) & left)
+            left[reached] = False
+            links += zip(reached.tolist(), columns[near[np.ix_(reached, columns)].argmax(1)].tolist() if len(reached) else [])
+            rows = reached
+    return links

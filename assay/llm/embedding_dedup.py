@@ -15,14 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assay.llm.components import connected_components
+from assay.llm.components import connected_components, spanning_pairs
 from assay.llm.stored import stored
 
 MIN_COSINE = 0.98
 #: Signs per code and number of codes: a pair at cosine 0.98 misses all of them once in 38 million.
 BITS, TABLES = 20, 56
 #: Vectors compared with each other in one task.
-BLOCK_ROWS = 1024
+BLOCK_ROWS = 512
 SEED = 20
 
 
@@ -45,24 +45,6 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _spanning(near: np.ndarray) -> list[tuple[int, int]]:
-    """Few of the marked pairs of a row and a column, which connect whatever all of them connect."""
-    links, left = [], near.any(1)
-    columns_left = np.ones(near.shape[1], bool)
-    while left.any():
-        rows = np.array([np.argmax(left)])
-        left[rows] = False
-        while len(rows):
-            columns = np.flatnonzero(near[rows].any(0) & columns_left)
-            columns_left[columns] = False
-            links += zip(rows[near[np.ix_(rows, columns)].argmax(0)].tolist(), columns.tolist())
-            reached = np.flatnonzero(near[:, columns].any(1) & left)
-            left[reached] = False
-            links += zip(reached.tolist(), columns[near[np.ix_(reached, columns)].argmax(1)].tolist() if len(reached) else [])
-            rows = reached
-    return links
-
-
 FOUND = pa.schema([("a", pa.binary()), ("b", pa.binary()), ("links", pa.int64())])
 
 
@@ -82,7 +64,7 @@ def _compare(group: pa.Table, min_cosine: float) -> pa.Table:
     near &= codes[left, table][:, None] == codes[right, table]
     for t in range(table):
         near &= codes[left, t][:, None] != codes[right, t]
-    links = [(node[left[a]], node[right[b]], None) for a, b in _spanning(near)]
+    links = [(node[left[a]], node[right[b]], None) for a, b in spanning_pairs(near)]
     links += [(node[a], None, n) for a, n in zip(left, (near @ copies[right]).tolist()) if n]
     if first != second:
         links += [(node[b], None, n) for b, n in zip(right, (copies[left] @ near).tolist()) if n]

@@ -14,6 +14,7 @@ from assay.llm.html_text import extract_text, trained_model
 from assay.llm.kd_shards import kd_shards, number_slots
 from assay.llm.labelled import labelled_sample
 from assay.llm.line_dedup import drop_boilerplate
+from assay.llm.minhash_dedup import near_duplicates
 from assay.llm.ordinal_quality import fit_ordinal, grade
 from assay.llm.toxicity import Lexicon, fit_lexicon, score_toxicity
 from assay.llm.warc import read_archives, resolve_revisits, write_archives
@@ -114,3 +115,9 @@ def extract_page_text(spark: SparkSession, folder: str) -> DataFrame:
 def link_near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding's near duplicates under its label: their number and the group's smallest id."""
     return link_embeddings(_table(spark, folder, "embeddings"))
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near duplicates; ``kept`` marks the one of each group that stays."""
+    found = near_duplicates(_table(spark, folder, "documents"))
+    return found.select("doc_id", "class_id", "group_id", F.col("doc_id").eqNullSafe(F.col("group_id")).alias("kept"), "text_key")
