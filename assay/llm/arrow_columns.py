@@ -27,6 +27,8 @@ def with_arrow_columns(df: DataFrame, inputs: list[str], new: StructType,
             columns = dict(zip(kept, batch.columns))
             columns |= zip(made, compute(*batch.columns[len(kept):]), strict=True)
             yield pa.RecordBatch.from_arrays([columns[name] for name in order], names=order)
+            del batch, columns  # before the next batch arrives
+        pa.default_memory_pool().release_unused()
 
     schema = StructType([StructField(n, made[n].dataType if n in made else df.schema[n].dataType) for n in order])
     return df.select(*[df[f"`{n}`"] for n in kept],

@@ -35,6 +35,8 @@ ENTRY_LETTERS = (3, 4, 5, 6, 7, 8, 10, 12)
 #: An entry stands in at least this many toxic documents of the sample, and this much more often than in clean ones.
 MIN_DOCUMENTS, MIN_WEIGHT = 4, 2.0
 MAX_ENTRIES = 20_000
+#: Documents whose words a task counts at once.
+COUNTED_TOGETHER = 64
 
 
 class Folding(dict):
@@ -89,14 +91,15 @@ def density(folded: str, patterns: ahocorasick.Automaton) -> float:
 def _beginnings(sample: DataFrame) -> DataFrame:
     """Per beginning of a folded word (or whole word, marked by a space after it): documents by label."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folding, counts = Folding(), (Counter(), Counter())
-        for batch in batches:
-            for text, label in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                seen = set(fold(text, folding).split())
-                counts[label].update({word[:n] for word in seen for n in ENTRY_LETTERS if len(word) >= n} | {f"{w} " for w in seen})
-        entries = list(counts[0] | counts[1])
-        columns = [pa.array(entries, pa.string()), *[pa.array([c[e] for e in entries], pa.int64()) for c in counts]]
-        yield pa.RecordBatch.from_arrays(columns, names=["entry", "clean", "toxic"])
+        folding = Folding()
+        for batch in (batch.slice(at, COUNTED_TOGETHER) for batch in batches for at in range(0, len(batch), COUNTED_TOGETHER)):
+            counts = (Counter(), Counter())
+            for text, label in zip(*batch.columns):
+                seen = set(fold(text.as_py(), folding).split())
+                counts[label.as_py()].update({word[:n] for word in seen for n in ENTRY_LETTERS if len(word) >= n} | {f"{w} " for w in seen})
+            entries = list(counts[0] | counts[1])
+            columns = [pa.array(entries, pa.string()), *[pa.array([c[e] for e in entries], pa.int64()) for c in counts]]
+            yield pa.RecordBatch.from_arrays(columns, names=["entry", "clean", "toxic"])
 
     counted = sample.mapInArrow(count, "entry string, clean long, toxic long")
     return counted.groupBy("entry").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
