@@ -19,17 +19,19 @@ def with_arrow_columns(df: DataFrame, inputs: list[str], new: StructType,
     made = {field.name: field for field in new}
     kept = [name for name in (df.columns if keep is None else keep) if name not in made]
     order = [name for name in (df.columns if keep is None else keep)]
+    alone = [name for name in inputs if name not in kept]
+    place = [(kept + alone).index(name) for name in inputs]
     order += [name for name in made if name not in order]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
         for batch in batches:
             columns = dict(zip(kept, batch.columns))
-            columns |= zip(made, compute(*batch.columns[len(kept):]), strict=True)
+            columns |= zip(made, compute(*[batch.column(k) for k in place]), strict=True)
             yield pa.RecordBatch.from_arrays([columns[name] for name in order], names=order)
             del batch, columns  # before the next batch arrives
         pa.default_memory_pool().release_unused()
 
     schema = StructType([StructField(n, made[n].dataType if n in made else df.schema[n].dataType) for n in order])
     return df.select(*[df[f"`{n}`"] for n in kept],
-                     *[df[f"`{n}`"].alias(f"input {k}") for k, n in enumerate(inputs)]).mapInArrow(run, schema)
+                     *[df[f"`{n}`"].alias(f"input {k}") for k, n in enumerate(alone)]).mapInArrow(run, schema)

@@ -230,8 +230,9 @@ def remove_items(docs: DataFrame, items: DataFrame, text: str = "text", max_cove
     A passage goes from its first hit word to its last. Documents of which more than ``max_coverage`` of
     the words are hit go whole. All other rows and texts stay as they are, nulls included.
     """
-    row = free_name(docs, "document")
-    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias(row), F.col(text).alias("text"))
+    row = "document"
+    others = F.struct(F.lit(0).alias("no column"), *[F.col(f"`{c}`") for c in docs.columns if c != text])
+    packed = docs.select(others.alias(row), F.col(text).alias("text"))
     found = find_items(packed, items, "text", window=window)
     left = found.where(F.size("hit_words") <= max_coverage * F.greatest("n_words", F.lit(1)))
     cleaned = with_arrow_columns(left, ["text", "hit_words"], StructType([StructField("text", StringType())]),
