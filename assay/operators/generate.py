@@ -91,7 +91,7 @@ def gen_premiums(policies: DataFrame, seed: int = 1) -> DataFrame:
     """
     pid = F.col("policy_id")
     count = F.lit(MIN_PAYMENTS) + draw(PAYMENT_SPREAD, seed, "payments", pid)
-    rows = (policies.where(F.col("status") != "Cancelled")
+    rows = (policies.where(~F.col("status").eqNullSafe("Cancelled"))
             .select("policy_id", "monthly_premium", F.explode(F.sequence(F.lit(1), count.cast("int"))).alias("i")))
     i = F.col("i")
     missed = draw(100, seed, "missed", pid, i) < 8

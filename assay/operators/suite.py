@@ -73,12 +73,16 @@ def run_suite(tables: Tables, rules: Sequence[Rule], run_id: int = 1,
               checked_at: dt.datetime | None = None) -> DataFrame:
     """Results-log rows for one run: ``run_id``, the rule counts and one shared ``checked_at``.
 
-    The time is taken once, on the driver, so recomputing a lost partition restamps nothing.
+    The time is that at which the run executes, one for all its rows. A given ``checked_at`` without a
+    time zone is in UTC.
     """
-    stamp = checked_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    if checked_at is None:
+        stamp = F.current_timestamp()
+    else:
+        stamp = F.lit(checked_at if checked_at.tzinfo else checked_at.replace(tzinfo=dt.timezone.utc))
     return evaluate(tables, rules).select(
         F.lit(run_id).cast("int").alias("run_id"), *COUNT_COLUMNS,
-        F.lit(stamp).cast("timestamp").alias("checked_at"))
+        stamp.cast("timestamp").alias("checked_at"))
 
 
 def pass_rate(checked: Column, failed: Column) -> Column:

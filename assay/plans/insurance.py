@@ -99,10 +99,6 @@ CUSTOMER_RULES = ("DQ02", "DQ05", "DQ08")
 
 # The rule catalogue ------------------------------------------------------------------------------
 
-# A catalogue holds a few dozen rules at most; more means it is not a catalogue.
-MAX_CATALOG_RULES = 10_000
-
-
 def _table(name: str) -> str:
     return name.split(".", 1)[1] if "." in name else name
 
@@ -140,13 +136,11 @@ def check_from_catalog(kind: str, table: str, column: str, params: list[str], as
 def rules_from_catalog(catalog: DataFrame, as_of: dt.date | None = None) -> list[Rule]:
     """The active rules of a rule catalogue, in rule-id order.
 
-    The catalogue is configuration: its active rows are read on the driver to build the plan (and
-    refused if there are implausibly many). The book itself never leaves the executors.
+    The catalogue is configuration: its active rows are read on the driver to build the plan. The book
+    itself never leaves the executors.
     """
     day = as_of_date(as_of)
-    active = catalog.where(F.col("active")).orderBy("rule_id").limit(MAX_CATALOG_RULES + 1).collect()
-    if len(active) > MAX_CATALOG_RULES:
-        raise ValueError(f"rule catalogue has more than {MAX_CATALOG_RULES} active rules")
+    active = catalog.where(F.col("active")).orderBy("rule_id").collect()
     out = []
     for row in active:
         table = _table(row["table_name"])

@@ -342,8 +342,9 @@ def validated_book(spark: SparkSession, path: str) -> DataFrame:
 
 
 def validated_loss_ratio(spark: SparkSession, path: str) -> DataFrame:
-    _, v = _validated(spark, path)
-    return M.loss_ratio(v.policies, v.premiums, v.claims)
+    """The loss ratio of accepted policies; it joins facts to policies, so others' facts drop out by themselves."""
+    book = _book(spark, path)
+    return M.loss_ratio(_accepted_policies(spark, path), book.premiums, book.claims)
 
 
 def validated_exec_summary(spark: SparkSession, path: str) -> DataFrame:

@@ -11,20 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assay.schemas import RESULT_COLUMNS, RESULTS
 
-# A run holds one row per rule, so a few dozen writer tasks cover even a backfill of years of runs.
-MAX_WRITERS = 64
-
 
 def write_results(results: DataFrame, path: str) -> None:
     """Replace the runs present in ``results`` under ``path``; every other run is left untouched.
 
-    Rows are hashed by run into a fixed number of writer tasks (the session's shuffle partitions, at
-    most ``MAX_WRITERS``), so each run partition gets one file and a backfill of many runs is written
+    Rows are hashed by run into as many writer tasks as the session has shuffle partitions, so each run partition gets one file and a backfill of many runs is written
     in parallel. The count is explicit so that adaptive execution does not merge the writers back
     into one task for a small log.
     """
-    setting = results.sparkSession.conf.get("spark.sql.shuffle.partitions", "200") or "200"
-    writers = min(int(setting), MAX_WRITERS) if setting.isdigit() else MAX_WRITERS
+    writers = int(results.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (results.select(*RESULT_COLUMNS)
      .repartition(writers, "run_id")
      .write.mode("overwrite")

@@ -72,3 +72,9 @@ def test_inject_values_hits_first_rows_by_key(spark, clean):
     hit = sorted(r.policy_id for r in out.where(F.col("sum_assured").isNull()).collect())
     first = sorted(r.policy_id for r in clean.policies.orderBy("policy_id").limit(4).collect())
     assert hit == first and out.count() == clean.policies.count()
+
+
+def test_policies_without_a_status_have_premiums(spark, clean):
+    policies = clean.policies.limit(5).withColumn("status", F.lit(None).cast("string"))
+    per_policy = G.gen_premiums(policies, seed=3).groupBy("policy_id").count().collect()
+    assert len(per_policy) == 5 and all(12 <= r["count"] <= 48 for r in per_policy)
