@@ -8,6 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
+#: Rows computed and handed back together, so that long texts don't pile up on either side.
+ROWS_TOGETHER = 1024
+
 
 def with_arrow_columns(df: DataFrame, inputs: list[str], new: StructType,
                        make: Callable[[], Callable[..., list[pa.Array]]], keep: list[str] | None = None) -> DataFrame:
@@ -25,11 +28,12 @@ def with_arrow_columns(df: DataFrame, inputs: list[str], new: StructType,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
-        for batch in batches:
-            columns = dict(zip(kept, batch.columns))
-            columns |= zip(made, compute(*[batch.column(k) for k in place]), strict=True)
-            yield pa.RecordBatch.from_arrays([columns[name] for name in order], names=order)
-            del batch, columns  # before the next batch arrives
+        for whole in batches:
+            for first in range(0, len(whole), ROWS_TOGETHER):
+                batch = whole.slice(first, ROWS_TOGETHER)
+                columns = dict(zip(kept, batch.columns))
+                columns |= zip(made, compute(*[batch.column(k) for k in place]), strict=True)
+                yield pa.RecordBatch.from_arrays([columns[name] for name in order], names=order)
         pa.default_memory_pool().release_unused()
 
     schema = StructType([StructField(n, made[n].dataType if n in made else df.schema[n].dataType) for n in order])
