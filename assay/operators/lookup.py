@@ -2,20 +2,20 @@
 
 Book data is heavily skewed on join keys: a group scheme can own a tenth of all premium rows, a
 placeholder customer id can be shared by the whole book, and NULL keys pile up together. A plain
-shuffle join sends every row of such a key to one task.
+shuffle join sends every row of such a key to one task, and adaptive execution can't split it
+when the parent was just aggregated by that key.
 
 ``lookup_join`` salts the hot keys instead:
 
-* hot keys are the keys with more than ``hot_rows`` rows, at most ``max_hot`` of them (the busiest
-  first). They are counted on a seeded Bernoulli sample of the key column sized so that a key at the
-  threshold is expected about ``SAMPLE_HITS`` times: the count shuffles a sliver of the keys instead
-  of every distinct key, and a key holding a large share of the table cannot be missed. A key near
-  the threshold may fall either way, which only changes how its rows are spread, never the result.
-  That list is broadcast: its size is bounded by ``max_hot`` whatever the data size;
+* hot keys are all keys with more than ``hot_rows`` rows, counted on a seeded sample of the key
+  column sized so that a key at the threshold is expected about ``SAMPLE_HITS`` times. A key near the
+  threshold may fall either way, which only changes how its rows are spread, never the result;
+* the list is written to shared storage once, so both sides of the join agree on it. It may be of any
+  length: Spark broadcasts it only while its measured size allows, and shuffles it otherwise;
 * each row of a hot key gets a salt in ``0..s-1``, with ``s`` about ``rows / hot_rows``, and the
   parent row of that key is replicated ``s`` times, once per salt, so the key is spread over ``s``
-  tasks. Rows with a NULL key never match and are spread the same way;
-* the join then runs on ``(key, salt)`` as an ordinary shuffle join, free of heavy keys.
+  tasks. Rows with a NULL key never match, so they are spread freely;
+* the join then runs on ``(key, salt)`` as an ordinary join, free of heavy keys.
 
 Salts come from a hash of the row plus the input partition index, so identical copies in different
 splits spread out and a retried task assigns the same salts. Because the parent is replicated to
@@ -30,65 +30,46 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+
+from assay.session import scratch_path
 
 # A key is hot when it holds more rows than one task should join; each salt gets about this many.
 HOT_ROWS = 200_000
-# At most this many hot keys are salted (and broadcast); the busiest come first.
-MAX_HOT = 1_000
 # Expected sample hits of a key holding exactly ``hot_rows`` rows; sets the sampling fraction.
 SAMPLE_HITS = 100
 SAMPLE_SEED = 17
-# Upper bound on the salts of one key, and the spread given to rows whose key is NULL.
-MAX_SALTS = 4_096
-NULL_SPREAD = 64
 
 _SALT = "__assay_salt"
 _NSALT = "__assay_nsalt"
+_ANY_INT = 2**31 - 1
 
 
 def _all_present(keys: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
 
 
-def hot_keys(source: DataFrame, keys: str | list[str], hot_rows: int = HOT_ROWS,
-             max_hot: int = MAX_HOT, counts: DataFrame | None = None) -> DataFrame:
-    """Up to ``max_hot`` keys of ``source`` with more than ``hot_rows`` rows, with their salt count.
+def hot_keys(source: DataFrame, keys: str | list[str], hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Every key of ``source`` with more than ``hot_rows`` rows, with its number of salts.
 
     Row counts are estimated from a sample of ``SAMPLE_HITS / hot_rows`` of the rows (exact when
-    that is 1 or more). ``counts`` may supply an existing per-key aggregate with a ``__n`` row
-    count column instead.
-
-    The list is computed once, here, and returned as a small local table of at most ``max_hot``
-    rows (busiest first, ties by key). Both sides of a salted join read that same table, so they
-    agree on every key's salt count even when the sampled input would not replay row for row
-    (after a shuffle, say).
+    that is 1 or more). The result is stored, so every reader sees the same keys even when the
+    sampled input would not replay row for row (after a shuffle, say).
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     if hot_rows < 1:
         raise ValueError(f"hot_rows must be at least 1, got {hot_rows}")
-    if counts is None:
-        fraction = SAMPLE_HITS / hot_rows
-        present = source.where(_all_present(keys)).select(*keys)
-        if fraction < 1:
-            present = present.sample(withReplacement=False, fraction=fraction, seed=SAMPLE_SEED)
-        scale = F.lit(1.0 / min(fraction, 1.0))
-        counts = present.groupBy(*keys).agg((F.count(F.lit(1)) * scale).alias("__n"))
-    salts = F.least(F.lit(MAX_SALTS), F.ceil(F.col("__n") / F.lit(hot_rows))).cast("int")
-    ranked = (counts.where(_all_present(keys) & (F.col("__n") > hot_rows))
-              .orderBy(F.col("__n").desc(), *[F.col(k).asc() for k in keys]).limit(max_hot)
-              .select(*keys, F.greatest(salts, F.lit(2)).alias(_NSALT)))
-    return _literal_table(source.sparkSession, ranked.collect(), ranked.schema)
-
-
-def _literal_table(spark: SparkSession, rows: list, schema: StructType) -> DataFrame:
-    """A small table whose rows are literals in the plan, built and read on the JVM side."""
-    if not rows:
-        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-    structs = [F.struct(*[F.lit(r[f.name]).cast(f.dataType).alias(f.name) for f in schema.fields]) for r in rows]
-    return spark.range(1).select(F.inline(F.array(*structs)))
+    fraction = min(SAMPLE_HITS / hot_rows, 1.0)
+    present = source.where(_all_present(keys)).select(*keys)
+    if fraction < 1:
+        present = present.sample(withReplacement=False, fraction=fraction, seed=SAMPLE_SEED)
+    rows = F.count(F.lit(1)) / F.lit(fraction)
+    hot = (present.groupBy(*keys).agg(rows.alias("__n")).where(F.col("__n") > hot_rows)
+           .select(*keys, F.ceil(F.col("__n") / hot_rows).cast("int").alias(_NSALT)))
+    path = scratch_path(source.sparkSession, "hot-keys")
+    hot.write.parquet(path)
+    return source.sparkSession.read.schema(hot.schema).parquet(path)
 
 
 def lookup_join(child: DataFrame, parent: DataFrame, keys: str | list[str], how: str = "left",
@@ -102,11 +83,11 @@ def lookup_join(child: DataFrame, parent: DataFrame, keys: str | list[str], how:
         raise ValueError(f"unsupported join type {how}")
     if hot is None:
         hot = hot_keys(child, keys, hot_rows)
-    hot = F.broadcast(hot.select(*keys, _NSALT))
+    hot = hot.select(*keys, _NSALT)
 
     # Only rows of hot or NULL keys are hashed; every other row takes salt 0.
     spread = F.xxhash64(*[F.col(c) for c in child.columns]) + F.spark_partition_id()
-    salt = (F.when(~_all_present(keys), F.pmod(spread, F.lit(NULL_SPREAD)))
+    salt = (F.when(~_all_present(keys), F.pmod(spread, F.lit(_ANY_INT)))
             .when(F.col(_NSALT).isNotNull(), F.pmod(spread, F.col(_NSALT)))
             .otherwise(F.lit(0)))
     salted_child = child.join(hot, keys, "left").withColumn(_SALT, salt.cast("int")).drop(_NSALT)

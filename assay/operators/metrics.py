@@ -4,7 +4,7 @@ Every metric is a SQL template over table names. The same text serves two uses:
 
 * ``annualised_premium(policies)`` and friends run it over any DataFrames (the raw book, or the
   validated book), passing them to ``spark.sql`` as parameters;
-* ``publish_views`` registers it as a named view over the book's tables, stored as SQL text, so
+* ``publish_views`` registers it as a named view over the stored tables, kept as SQL text, so
   the view stays lazy and reads whatever the tables hold when it is queried.
 
 Metrics read the raw tables, defects included. Text is compared exactly and NULL group values form
@@ -162,25 +162,26 @@ def exec_summary(policies: DataFrame, premiums: DataFrame, claims: DataFrame) ->
                 policies=policies, premiums=premiums, claims=claims)
 
 
-# The six published views and the SQL that defines each over the book's table names.
-VIEWS = {
-    "vw_api": annualised_premium_sql("policies"),
-    "vw_loss_ratio": loss_ratio_sql("policies", "premiums", "claims"),
-    "vw_lapse_rate": lapse_rate_sql("policies"),
-    "vw_persistency": persistency_sql("policies"),
-    "vw_claims_summary": claims_summary_sql("claims"),
-    "vw_exec_summary": exec_summary_sql("policies", "premiums", "claims"),
-}
+def view_queries(policies: str, premiums: str, claims: str) -> dict[str, str]:
+    """The six published views and the SQL that defines each over the given tables."""
+    return {
+        "vw_api": annualised_premium_sql(policies),
+        "vw_loss_ratio": loss_ratio_sql(policies, premiums, claims),
+        "vw_lapse_rate": lapse_rate_sql(policies),
+        "vw_persistency": persistency_sql(policies),
+        "vw_claims_summary": claims_summary_sql(claims),
+        "vw_exec_summary": exec_summary_sql(policies, premiums, claims),
+    }
 
 
-def publish_views(spark: SparkSession, tables: dict[str, DataFrame] | None = None) -> list[str]:
+def publish_views(spark: SparkSession, tables: dict[str, str]) -> list[str]:
     """Create or replace the six metric views; returns their names.
 
-    With ``tables``, the book DataFrames are first registered under their table names. The views
-    are stored as SQL text over those names and stay lazy: each read sees the current tables.
+    ``tables`` gives the SQL name of each book table: a catalog table or a stored folder, as
+    ``assay.sources.book.sql_names`` lists them. The views name the tables in their text, so each
+    read sees the current rows, also after an append or an overwrite. No other view is touched.
     """
-    for name, df in (tables or {}).items():
-        df.createOrReplaceTempView(name)
-    for view, text in VIEWS.items():
+    views = view_queries(**tables)
+    for view, text in views.items():
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {text}")
-    return list(VIEWS)
+    return list(views)

@@ -31,7 +31,7 @@ from assay.plans import insurance as I
 from assay.schemas import BOOK_KEYS, BOOK_SCHEMAS, CHECK_LOG_NAME, POLICY_CAPTURE, RESULTS, RULE_CATALOG
 from assay.session import scratch_path
 from assay.sources.book import (Book, book_shape, load_book, load_table, read_saved, read_saved_book, row_counts,
-                                save_book, save_table, table_path)
+                                save_book, save_table, sql_names, table_path)
 from assay.sources.results_log import read_results, write_results as _write_results
 from assay.streaming import capture as SC
 
@@ -211,7 +211,7 @@ def gated_release(spark: SparkSession, path: str, run_id: int = 1, log: str | No
         F.count_if(failing & ~F.col("severity").isin("Critical", "High")).alias("medium_failing"),
     ).withColumn("released", F.col("critical_failing") == 0)
     if decision.select("released").first()["released"]:
-        M.publish_views(spark, book.tables())
+        M.publish_views(spark, sql_names(path))
     return decision
 
 
@@ -254,7 +254,7 @@ def exec_summary(spark: SparkSession, path: str) -> DataFrame:
 
 def publish_metric_views(spark: SparkSession, path: str) -> DataFrame:
     """Publish the six views over the stored book and report how many rows each returns."""
-    names = M.publish_views(spark, _book(spark, path).tables())
+    names = M.publish_views(spark, sql_names(path))
     parts = [spark.table(v).agg(F.lit(v).alias("view_name"), F.count(F.lit(1)).alias("row_count")) for v in names]
     out = parts[0]
     for p in parts[1:]:
@@ -279,8 +279,9 @@ def _write_gated(gated: DataFrame, target: str) -> None:
 def capture_gate(spark: SparkSession, path: str) -> DataFrame:
     """Tag every policy row with the rules it fails; accepted and returned rows go to two folders."""
     target = scratch_path(spark, "policy_gate")
-    _write_gated(_gated_policies(spark, _book(spark, path)), target)
-    return spark.read.parquet(target).select(*BOOK_SCHEMAS["policies"].fieldNames(), "failed_rules", "outcome")
+    gated = _gated_policies(spark, _book(spark, path))
+    _write_gated(gated, target)
+    return spark.read.schema(gated.schema).parquet(target).select(*BOOK_SCHEMAS["policies"].fieldNames(), "failed_rules", "outcome")
 
 
 def capture_gate_customers(spark: SparkSession, path: str) -> DataFrame:
@@ -427,15 +428,14 @@ def premium_reconciliation_stream(spark: SparkSession, path: str) -> DataFrame:
     out, ckpt = scratch_path(spark, "reconciled"), scratch_path(spark, "reconciled_ckpt")
     stream = SC.read_stream(spark, path, BOOK_SCHEMAS["premiums"], file_glob="premiums.parquet")
     SC.reconcile_stream(stream, _book(spark, path).policies, out, ckpt).awaitTermination()
-    return spark.read.parquet(out).select("payment_id", "policy_id", "amount", "expected_amount", "difference",
-                                          "outcome")
+    return SC.read_reconciled(spark, out)
 
 
 def claim_guard_stream(spark: SparkSession, path: str) -> DataFrame:
     out, ckpt = scratch_path(spark, "guarded"), scratch_path(spark, "guarded_ckpt")
     stream = SC.read_stream(spark, path, BOOK_SCHEMAS["claims"], file_glob="claims.parquet")
     SC.guard_stream(stream, _book(spark, path).policies, out, ckpt).awaitTermination()
-    return spark.read.parquet(out).select(*BOOK_SCHEMAS["claims"].fieldNames(), "approvable")
+    return SC.read_guarded(spark, out)
 
 
 # Storage and profiles ----------------------------------------------------------------------------

@@ -52,6 +52,11 @@ def table_path(path: str, name: str) -> str:
     return f"{path.rstrip('/')}/{name}.parquet"
 
 
+def sql_names(path: str) -> dict[str, str]:
+    """How SQL names the stored tables that the metrics read."""
+    return {name: "parquet.`" + table_path(path, name).replace("`", "``") + "`" for name in ("policies", "premiums", "claims")}
+
+
 def load_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read one Parquet table under ``schema``, checking the stored schema first.
 

@@ -36,10 +36,26 @@ def test_matches_plain_join(spark, skewed, how, hot_rows):
     assert _sorted(got.collect()) == _sorted(want.collect())
 
 
-def test_hot_keys_are_bounded(spark, skewed):
-    child, _ = skewed
-    hot = hot_keys(child, "k", hot_rows=1, max_hot=3).collect()
-    assert len(hot) == 3 and hot[0].k == "hot"
+def test_every_hot_key_and_null_is_spread(spark):
+    # 1,200 keys of 20 rows each and 30,000 NULL keys, with at most 5 rows of a key wanted per task.
+    child = spark.range(54_000, numPartitions=6).select(
+        F.when(F.col("id") < 24_000, F.col("id") % 1200).alias("k"), F.col("id").alias("v"))
+    parent = spark.range(0, 1200, 2).select(F.col("id").alias("k"), (F.col("id") * 3).alias("p"))
+    assert hot_keys(child, "k", hot_rows=5).count() == 1200
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = lookup_join(child, parent, "k", "left", hot_rows=5).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert _sorted((r.k, r.v, r.p) for r in got) == _sorted(child.join(parent, "k", "left").select("k", "v", "p").collect())
+    tasks = {}
+    for r in got:
+        tasks.setdefault(r.k, []).append(r.task)
+    assert max(tasks[None].count(t) for t in set(tasks[None])) < 10_000
+    assert sum(len(set(t)) > 1 for t in tasks.values()) > 1150
 
 
 def test_hot_keys_from_a_sample(spark, skewed):
@@ -64,8 +80,8 @@ def test_surplus_flags_in_a_salted_group(spark):
 
 
 def test_hot_list_is_fixed_once(spark, skewed):
-    # The list is materialised when it is built: its plan holds literals only, so both sides of a
-    # salted join read the same keys even when the input would not replay row for row.
+    # The list is stored when it is built, so both sides of a salted join read the same keys even
+    # when the input would not replay row for row.
     child, _ = skewed
     hot = hot_keys(child.repartition(4), "k", hot_rows=500)
     out = io.StringIO()
