@@ -9,13 +9,16 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assay.functions.draws import draw
 from assay.plans.insurance import PROVINCES
+from assay.session import scratch_path
 from assay.sources.book import Book, read_saved_book, save_book
 
 # Category values of the generated book, in the order draws index them.
@@ -121,36 +124,55 @@ def gen_claims(policies: DataFrame, seed: int = 1) -> DataFrame:
 
 # Defect injection --------------------------------------------------------------------------------
 
-# Injections mark at most this many rows by listing their row ids in the plan; larger ones join.
-MAX_LISTED_MARKS = 100_000
 _RID = "__rid"
 
 
-def inject_values(df: DataFrame, key: str, column: str, value: object, n: int,
-                  where: Callable[[], Column] | None = None) -> DataFrame:
-    """Overwrite ``column`` with ``value`` in the first ``n`` rows (by key, then all columns).
+@dataclass(frozen=True)
+class Overwrite:
+    """``column`` becomes ``value`` in the first ``n`` rows, or in the first ``n`` that meet ``where``.
 
     ``value`` is a literal or a ``Column`` over the row (e.g. ``-abs(monthly_premium)``); it is cast
-    to the column's type. Only ``where`` rows are candidates. Row count and schema are unchanged.
+    to the column's type.
+    """
+
+    column: str
+    value: object
+    n: int
+    where: Callable[[], Column] | None = None
+
+
+def overwrite_values(df: DataFrame, key: str, defects: Sequence[Overwrite]) -> DataFrame:
+    """Plant several defects in one table; row count and schema are unchanged.
+
+    The first rows are those by ``key``, then by every column, NULLs first, in ``df`` as given: no
+    defect sees the values that another one planted. Of two defects in one column the later wins.
 
-    The first rows are found with a bounded top-n sort (each task keeps ``n`` rows). Rows are told
-    apart, identical copies included, by a row id drawn from the scan, which is reproducible for
-    stored or generated tables. For the small ``n`` of a defect plan the ids are listed in the
-    plan, so chained injections stay one linear plan; a larger ``n`` joins the marks instead.
+    Each defect's rows are found by a top-n sort. Rows are told apart, identical copies included, by
+    a row id drawn from the scan, which is reproducible for stored or generated tables. The marks of
+    all defects are stored once and joined back once, however many there are.
     """
-    typ = df.schema[column].dataType
     rows = df.withColumn(_RID, F.monotonically_increasing_id())
-    cand = rows if where is None else rows.where(F.coalesce(where(), F.lit(False)))
-    order = [key] + [c for c in df.columns if c != key] + [_RID]
-    top = cand.orderBy(*[F.col(c).asc_nulls_first() for c in order]).limit(n).select(_RID)
-    new = value if isinstance(value, Column) else F.lit(value)
-    if n <= MAX_LISTED_MARKS:
-        hit = F.col(_RID).isin([r[0] for r in top.collect()])
-        out = rows.withColumn("__hit", hit)
-    else:
-        out = rows.join(top.withColumn("__hit", F.lit(True)), _RID, "left")
-    return out.select(*[F.when(F.col("__hit"), new.cast(typ)).otherwise(F.col(c)).alias(c) if c == column
-                        else F.col(c) for c in df.columns])
+    order = [F.col(c).asc_nulls_first() for c in [key, *[c for c in df.columns if c != key], _RID]]
+    found = []
+    for k, defect in enumerate(defects):
+        candidates = rows if defect.where is None else rows.where(defect.where())
+        found.append(candidates.orderBy(*order).limit(defect.n).select(_RID, F.lit(k).alias("__defect")))
+    marks = reduce(DataFrame.unionByName, found).groupBy(_RID).agg(F.collect_set("__defect").alias("__defects"))
+    path = scratch_path(df.sparkSession, "defects")
+    marks.write.parquet(path)
+    marked = rows.join(df.sparkSession.read.schema(marks.schema).parquet(path), _RID, "left")
+    columns = {c: F.col(c) for c in df.columns}
+    for k, defect in enumerate(defects):
+        value = defect.value if isinstance(defect.value, Column) else F.lit(defect.value)
+        columns[defect.column] = (F.when(F.array_contains("__defects", k), value.cast(df.schema[defect.column].dataType))
+                                  .otherwise(columns[defect.column]))
+    return marked.select(*[value.alias(c) for c, value in columns.items()])
+
+
+def inject_values(df: DataFrame, key: str, column: str, value: object, n: int,
+                  where: Callable[[], Column] | None = None) -> DataFrame:
+    """Overwrite ``column`` with ``value`` in the first ``n`` rows, as ``overwrite_values`` does."""
+    return overwrite_values(df, key, [Overwrite(column, value, n, where)])
 
 
 def inject_duplicates(df: DataFrame, key: str, n: int = 1) -> DataFrame:
@@ -197,20 +219,22 @@ IMPOSSIBLE_BIRTH = dt.date(2030, 1, 1)
 
 def defect_preset(customers: DataFrame, policies: DataFrame, premiums: DataFrame, claims: DataFrame,
                   seed: int = 1) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """The ten planted defects, applied in order, one kind per rule DQ01-DQ10."""
-    policies = inject_values(policies, "policy_id", "sum_assured", None, 15)                      # DQ01
-    customers = inject_values(customers, "customer_id", "gender", None, 20)                       # DQ02
-    policies = inject_values(policies, "policy_id", "monthly_premium", -F.abs(F.col("monthly_premium")), 18,
-                             where=lambda: F.col("status") == "Cancelled")                        # DQ03
-    policies = inject_values(policies, "policy_id", "start_date", FUTURE_START, 10)               # DQ04
-    customers = inject_values(customers, "customer_id", "date_of_birth", IMPOSSIBLE_BIRTH, 15)    # DQ05
+    """The ten planted defects, one kind per rule DQ01-DQ10."""
+    province = _pick(BAD_PROVINCES, draw(len(BAD_PROVINCES), seed, "bad_province", F.col("customer_id")))
+    customers = overwrite_values(customers, "customer_id", [
+        Overwrite("gender", None, 20),                                                            # DQ02
+        Overwrite("date_of_birth", IMPOSSIBLE_BIRTH, 15),                                         # DQ05
+        Overwrite("province", province, 18)])                                                     # DQ08
+    policies = overwrite_values(policies, "policy_id", [
+        Overwrite("sum_assured", None, 15),                                                       # DQ01
+        Overwrite("monthly_premium", -F.abs(F.col("monthly_premium")), 18,
+                  where=lambda: F.col("status") == "Cancelled"),                                  # DQ03
+        Overwrite("start_date", FUTURE_START, 10)])                                               # DQ04
     policies = inject_duplicates(policies, "policy_id", 1)                                        # DQ06
     policies = inject_orphans(policies, customers, 12)                                            # DQ07
-    province = _pick(BAD_PROVINCES, draw(len(BAD_PROVINCES), seed, "bad_province", F.col("customer_id")))
-    customers = inject_values(customers, "customer_id", "province", province, 18)                 # DQ08
     claims = inject_values(claims, "claim_id", "claim_amount", F.col("claim_amount") * 3, 8)      # DQ09
     premiums = inject_values(premiums, "payment_id", "amount", F.col("amount") + 250, 30,
-                             where=lambda: F.col("status") == "Paid")                              # DQ10
+                             where=lambda: F.col("status") == "Paid")                             # DQ10
     return customers, policies, premiums, claims
 
 

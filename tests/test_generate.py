@@ -78,3 +78,15 @@ def test_policies_without_a_status_have_premiums(spark, clean):
     policies = clean.policies.limit(5).withColumn("status", F.lit(None).cast("string"))
     per_policy = G.gen_premiums(policies, seed=3).groupBy("policy_id").count().collect()
     assert len(per_policy) == 5 and all(12 <= r["count"] <= 48 for r in per_policy)
+
+
+def test_defects_of_one_table_share_their_marks(spark):
+    rows = [("a", 1, "x"), ("a", 1, "x"), ("b", 2, "y"), (None, 3, "x"), ("c", None, "x")]
+    df = spark.createDataFrame(rows, "k string, v int, w string").coalesce(1)
+    out = G.overwrite_values(df, "k", [
+        G.Overwrite("v", 9, 2),                                         # the NULL key and one of the copies
+        G.Overwrite("w", F.concat("w", F.lit("!")), 10, where=lambda: F.col("v") >= 2),
+        G.Overwrite("v", 7, 0)])
+    assert sorted(map(str, map(tuple, out.collect()))) == sorted(map(str, [
+        (None, 9, "x!"), ("a", 9, "x"), ("a", 1, "x"), ("b", 2, "y!"), ("c", None, "x")]))
+    assert out.schema == df.schema
