@@ -177,24 +177,21 @@ def reconciliation_summary(premiums: DataFrame, policies: DataFrame, tolerance:
     first day of the payment's month. ``total_expected`` and ``total_difference`` sum over rows
     where they are known, so they are NULL for a group of unverifiable payments.
 
-    Paid premiums are first collapsed to ``(policy_id, month, amount)`` with a count, which Spark
-    combines map-side: a group scheme holding a tenth of all premiums becomes a few hundred rows
-    before the policy lookup, so the join carries no hot key.
+    Each payment looks its policy up with the skew-aware join and is then summed by the few groups of
+    the report, so the premiums are shuffled once at most.
     """
     paid = (premiums.where(F.col("status") == paid_status)
-            .groupBy("policy_id", F.trunc("payment_date", "month").alias("payment_month"), "amount")
-            .agg(F.count(F.lit(1)).alias("n")))
-    joined = paid.join(_policy_facts(policies, "monthly_premium", "expected"), "policy_id", "left")
+            .select("policy_id", F.trunc("payment_date", "month").alias("payment_month"), "amount"))
+    joined = lookup_join(paid, _policy_facts(policies, "monthly_premium", "expected"), "policy_id", "left")
     diff = (F.col("amount") - F.col("expected")).cast("decimal(15,2)")
     tol = F.lit(Decimal(str(tolerance)))
     outcome_col = (F.when(diff.isNull(), F.lit("unverifiable"))
                    .when(F.abs(diff) <= tol, F.lit("matched")).otherwise(F.lit("mismatch")))
-    n = F.col("n")
     return (joined.groupBy("product", "payment_month", outcome_col.alias("outcome"))
-            .agg(F.sum(n).cast("long").alias("payments"),
-                 F.sum(_times(F.col("amount"), n)).cast("decimal(24,2)").alias("total_amount"),
-                 F.sum(_times(F.col("expected"), n)).cast("decimal(24,2)").alias("total_expected"),
-                 F.sum(_times(diff, n)).cast("decimal(25,2)").alias("total_difference")))
+            .agg(F.count(F.lit(1)).alias("payments"),
+                 F.sum("amount").cast("decimal(24,2)").alias("total_amount"),
+                 F.sum("expected").cast("decimal(24,2)").alias("total_expected"),
+                 F.sum(diff).cast("decimal(25,2)").alias("total_difference")))
 
 
 def claim_guard_summary(claims: DataFrame, policies: DataFrame) -> DataFrame:
@@ -228,23 +225,20 @@ def premium_collection(premiums: DataFrame, policies: DataFrame, paid_status: st
     (NULL for orphans and NULL ids) and ``payment_month`` the first day of the payment's month.
     ``paid_amount`` sums the amounts of paid rows (0.00 when there are none);
     ``collection_rate_pct`` is 100 x paid / payments, rounded half up to two places. Statuses are
-    matched exactly, so a row spelt differently counts as ``other``. Premiums are collapsed per
-    policy, month and status before the policy lookup, so no policy id is hot in the join.
+    matched exactly, so a row spelt differently counts as ``other``. Each premium looks its policy up
+    with the skew-aware join and is then counted by product and month, so the premiums are shuffled
+    once at most.
     """
-    status_class = (F.when(F.col("status") == paid_status, F.lit("paid"))
-                    .when(F.col("status") == missed_status, F.lit("missed")).otherwise(F.lit("other")))
-    grouped = (premiums.groupBy("policy_id", F.trunc("payment_date", "month").alias("payment_month"),
-                                status_class.alias("__class"))
-               .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount")))
     products = (policies.where(F.col("policy_id").isNotNull()).groupBy("policy_id")
                 .agg(F.min("product").alias("product")))
-    joined = grouped.join(products, "policy_id", "left")
-    n, cls = F.col("n"), F.col("__class")
+    rows = premiums.select("policy_id", F.trunc("payment_date", "month").alias("payment_month"), "amount", "status")
+    joined = lookup_join(rows, products, "policy_id", "left")
+    paid, missed = F.col("status") == paid_status, F.col("status") == missed_status
     out = (joined.groupBy("product", "payment_month")
-           .agg(F.sum(n).cast("long").alias("payments"),
-                F.sum(F.when(cls == "paid", n).otherwise(0)).cast("long").alias("paid"),
-                F.sum(F.when(cls == "missed", n).otherwise(0)).cast("long").alias("missed"),
-                F.sum(F.when(cls == "other", n).otherwise(0)).cast("long").alias("other"),
-                F.coalesce(F.sum(F.when(cls == "paid", F.col("amount"))), F.lit(Decimal("0.00")))
+           .agg(F.count(F.lit(1)).alias("payments"),
+                F.count_if(paid).alias("paid"),
+                F.count_if(missed).alias("missed"),
+                F.count_if(~F.coalesce(paid | missed, F.lit(False))).alias("other"),
+                F.coalesce(F.sum(F.when(paid, F.col("amount"))), F.lit(Decimal("0.00")))
                 .cast("decimal(24,2)").alias("paid_amount")))
     return out.withColumn("collection_rate_pct", percent(F.col("paid"), F.col("payments")))

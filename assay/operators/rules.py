@@ -116,17 +116,21 @@ def flag_surplus(df: DataFrame, cols: list[str], order: list[str] | None = None,
     """Flag every row but the first of each group of equal ``cols`` (NULLs one group).
 
     Rows are ordered by ``order`` (default: all columns in table order) ascending with NULLs first;
-    exact copies tie-break on a row id taken from the scan. The first row of each group is found
-    with a min-aggregate, which Spark combines map-side, and is joined back with the skew-aware
-    lookup join, so a group holding a third of the table never lands in one task.
+    exact copies tie-break on a row id taken from the scan. Keys are counted first, and only the rows
+    of repeated keys are ordered, by a min-aggregate that Spark combines map-side. The joins are
+    skew-aware, so a group holding a third of the table never lands in one task.
     """
     order = order or list(df.columns)
     key_exprs, key_names = _group_key(cols)
     rows = df.withColumn(_RID, F.monotonically_increasing_id()).select("*", *key_exprs)
-    first = (rows.groupBy(*key_names)
+    hot = hot_keys(rows, key_names)
+    repeated = (rows.groupBy(*key_names).agg(F.count(F.lit(1)).alias("__n"))
+                .where(F.col("__n") > 1).select(*key_names))
+    first = (lookup_join(rows, repeated, key_names, "left_semi", hot=hot).groupBy(*key_names)
              .agg(F.min(F.struct(*[F.col(c) for c in order], F.col(_RID))).getField(_RID).alias("__first")))
-    tagged = lookup_join(rows, first, key_names, "left", hot=hot_keys(rows, key_names))
-    return tagged.withColumn(flag, F.col(_RID) != F.col("__first")).drop(_RID, "__first", *key_names)
+    tagged = lookup_join(rows, first, key_names, "left", hot=hot)
+    surplus = F.coalesce(F.col(_RID) != F.col("__first"), F.lit(False))
+    return tagged.withColumn(flag, surplus).drop(_RID, "__first", *key_names)
 
 
 @dataclass(frozen=True)
