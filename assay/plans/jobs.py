@@ -5,18 +5,21 @@ needs them, ``policy_capture``, ``rule_catalog`` and ``check_log``) stored as ``
 Jobs that write (results logs, validated tables, stream sinks) write under a fresh folder in the
 checkpoint root (``spark.checkpoint.dir``) and return what they read back.
 
-Checks and controls run as of the book's valuation date: ``spark.assay.valuationDate`` when set,
-else ``VALUATION_DATE``, the date the current extract was taken.
+Checks and controls run as of today (UTC), or as of the date that ``spark.assay.valuationDate`` or the
+environment variable ``ASSAY_VALUATION_DATE`` names, for an extract taken earlier. The nightly jobs
+keep their results in the log that ``spark.assay.resultsLog`` names.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assay.functions.dates import as_of_date
 from assay.operators import capture as C
 from assay.operators import controls as K
 from assay.operators import metrics as M
@@ -35,13 +38,19 @@ from assay.sources.book import (Book, book_shape, load_book, load_table, read_sa
 from assay.sources.results_log import read_results, write_results as _write_results
 from assay.streaming import capture as SC
 
-VALUATION_DATE = dt.date(2026, 7, 1)
 VALUATION_DATE_KEY = "spark.assay.valuationDate"
+VALUATION_DATE_VARIABLE = "ASSAY_VALUATION_DATE"
+RESULTS_LOG_KEY = "spark.assay.resultsLog"
 
 
 def valuation_date(spark: SparkSession) -> dt.date:
-    value = spark.conf.get(VALUATION_DATE_KEY, None)
-    return dt.date.fromisoformat(value) if value else VALUATION_DATE
+    """The date the checks run as of: the session's, else the environment's, else today (UTC)."""
+    return as_of_date(spark.conf.get(VALUATION_DATE_KEY, None) or os.environ.get(VALUATION_DATE_VARIABLE) or None)
+
+
+def results_log(spark: SparkSession) -> str:
+    """The lasting results log that the session names, else a fresh one."""
+    return spark.conf.get(RESULTS_LOG_KEY, None) or scratch_path(spark, "results")
 
 
 def _book(spark: SparkSession, path: str) -> Book:
@@ -189,19 +198,21 @@ def write_results(spark: SparkSession, path: str, run_ids: tuple[int, ...] = (40
     return read_results(spark, log)
 
 
-def quality_check_run(spark: SparkSession, path: str, run_id: int = 1, log: str | None = None) -> DataFrame:
+def quality_check_run(spark: SparkSession, path: str, run_id: int = 1, log: str | None = None,
+                      as_of: dt.date | None = None) -> DataFrame:
     """The nightly job: check the book, replace the run in the results log, return the scorecard."""
-    log = log or scratch_path(spark, "results")
+    log = log or results_log(spark)
     book = _book(spark, path)
-    _write_results(S.run_suite(book.tables(), I.book_rules(valuation_date(spark)), run_id=run_id), log)
+    _write_results(S.run_suite(book.tables(), I.book_rules(as_of or valuation_date(spark)), run_id=run_id), log)
     return S.scorecard(read_results(spark, log).where(F.col("run_id") == run_id))
 
 
-def gated_release(spark: SparkSession, path: str, run_id: int = 1, log: str | None = None) -> DataFrame:
+def gated_release(spark: SparkSession, path: str, run_id: int = 1, log: str | None = None,
+                  as_of: dt.date | None = None) -> DataFrame:
     """Run the checks, log them, and publish the metric views only when no Critical rule fails."""
-    log = log or scratch_path(spark, "results")
+    log = log or results_log(spark)
     book = _book(spark, path)
-    _write_results(S.run_suite(book.tables(), I.book_rules(valuation_date(spark)), run_id=run_id), log)
+    _write_results(S.run_suite(book.tables(), I.book_rules(as_of or valuation_date(spark)), run_id=run_id), log)
     run = read_results(spark, log).where(F.col("run_id") == run_id)
     failing = F.coalesce(F.col("records_failed") != 0, F.lit(True))
     decision = run.agg(
@@ -349,8 +360,14 @@ def validated_loss_ratio(spark: SparkSession, path: str) -> DataFrame:
 
 
 def validated_exec_summary(spark: SparkSession, path: str) -> DataFrame:
-    _, v = _validated(spark, path)
-    return M.exec_summary(v.policies, v.premiums, v.claims)
+    """The headline figures of accepted policies; facts are summed per policy before they are looked up."""
+    book, target = _book(spark, path), scratch_path(spark, "accepted")
+    save_table(_accepted_policies(spark, path), target, BOOK_SCHEMAS["policies"])
+    policies = read_saved(spark, target, BOOK_SCHEMAS["policies"])
+    ids = policies.select("policy_id").distinct()
+    premiums = book.premiums.groupBy("policy_id", "status").agg(F.sum("amount").alias("amount"))
+    claims = book.claims.groupBy("policy_id", "decision").agg(F.sum("claim_amount").alias("claim_amount"))
+    return M.exec_summary(policies, premiums.join(ids, "policy_id", "left_semi"), claims.join(ids, "policy_id", "left_semi"))
 
 
 def _accepted_policies(spark: SparkSession, path: str) -> DataFrame:
@@ -446,11 +463,9 @@ def load_book_job(spark: SparkSession, path: str) -> DataFrame:
 
 
 def save_book_job(spark: SparkSession, path: str) -> DataFrame:
-    """Save the book to a fresh location twice (overwrite, never append) and count what reads back."""
+    """Save the book to a fresh location and count what reads back."""
     target = scratch_path(spark, "book")
-    book = _book(spark, path)
-    save_book(book, target)
-    save_book(book, target)
+    save_book(_book(spark, path), target)
     return row_counts(read_saved_book(spark, target).tables())
 
 

@@ -26,6 +26,7 @@ def spark() -> SparkSession:
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="assay-ckpt-"))
+    session.conf.set("spark.assay.valuationDate", "2026-07-01")
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
