@@ -23,11 +23,21 @@ from assay.llm.labelled_pages import labelled_pages
 
 TRAINING_PAGES, STEPS, STEP_SIZE, HELD_BACK = 600, 120, 0.1, 0.02
 
-#: Elements whose content is no text of the page.
-SILENT = "script|style|noscript|template|svg|math|head|iframe|object|canvas|select|textarea"
+ATTRIBUTES = r"(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)"
+#: Elements whose content is neither markup nor text of the page. It goes on to their end tag, or else to the end of the page.
+RAW = "script|style|noscript|iframe|textarea"
+#: A head has no rule of its own: all text that may stand in one is in a title or a raw element.
 MARKUP = re.compile(
-    rf"<(?:!--.*?(?:-->|\Z)|(?P<silent>{SILENT})\b[^>]*>.*?(?:</(?P=silent)\s*>|\Z)"
-    r"|(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>|[!?/][^>]*>)", re.I | re.S)
+    rf"<(?:!--.*?(?:-->|\Z)|(?P<raw>{RAW})(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|title(?=[\s/>])[^>]*>.*?(?:</title\s*>|(?=</head\s*>)|\Z)"
+    rf"|(?P<end>/?)(?P<tag>[a-z][^\s/>]*){ATTRIBUTES}>|[!?/][^>]*>)", re.I | re.S)
+#: Elements whose content is markup, but no text of the page.
+SILENT = frozenset("annotation annotation-xml canvas object select svg template".split())
+SILENT_TAGS = re.compile(
+    r"<(?:!--.*?(?:-->|\Z)|script(?=[\s>])[^>]*(?<!/)>.*?(?:</script\s*>|\Z)"
+    rf"|(?P<end>/?)(?P<tag>{'|'.join(sorted(SILENT))})(?=[\s/>]){ATTRIBUTES}>)", re.I | re.S)
+#: The parts of a formula that hold its text. They are set apart, or the fraction 1/2 would read 12.
+FORMULA = frozenset("mi mn mo ms mtext".split())
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 #: Elements that end the text before them and begin a block of their own.
 BLOCK = frozenset("""address article aside blockquote body button center dd details dialog div dl dt fieldset figcaption figure footer form
@@ -57,12 +67,29 @@ def _text_features(text: str, linked: int) -> tuple[str, ...]:
             f"ends {text[-1] in '.!?:;\"”»'}", f"copyright {'©' in text[:40]}")
 
 
+def _silent_ends(page: str) -> dict[int, int]:
+    """Where each silent element ends, by where it starts; one that closes itself or has no end tag is empty and left out."""
+    ends: dict[int, int] = {}
+    opened: dict[str, list[int]] = {tag: [] for tag in SILENT}
+    for match in SILENT_TAGS.finditer(page):
+        tag = (match["tag"] or "").lower()
+        if not tag:
+            continue
+        if not match["end"]:
+            if tag != "svg" or not match["attributes"].endswith("/"):
+                opened[tag].append(match.start())
+        elif opened[tag]:
+            ends[opened[tag].pop()] = match.end()
+    return ends
+
+
 def text_blocks(page: str) -> list[TextBlock]:
     """The page's non-empty text blocks in order; white space within each is one space."""
     found: list[TextBlock] = []
     opened: list[_Open] = [_Open("", ())]
     parts: list[str] = []
     linked = links = at = 0
+    silent_ends = _silent_ends(page)
 
     def flush() -> None:
         nonlocal linked
@@ -79,15 +106,15 @@ def text_blocks(page: str) -> list[TextBlock]:
                 del opened[k:]
                 return
 
-    for match in MARKUP.finditer(page):
+    while match := MARKUP.search(page, at):
         if match.start() > at:
             parts.append(page[at:match.start()])
             linked += (match.start() - at) * (links > 0)
-        at = match.end()
+        at = silent_ends.get(match.start(), match.end())
         tag = (match["tag"] or "").lower()
         if tag == "a":
             links = 0 if match["end"] else 1
-        elif tag == "br":
+        elif tag == "br" or tag in FORMULA:
             parts.append(" ")
         elif tag in BLOCK:
             flush()

@@ -66,6 +66,20 @@ def test_extracted_text_is_clean(spark):
     assert text[2] == text[3] == text[5] == ""
 
 
+@pytest.mark.parametrize("page, texts", [
+    ("<head><title>T</title><meta charset=utf-8><body><p>One</p>", ["One"]),
+    ("<head><title>T</title><link href=x><p>One</p><svg><title>T</title></svg>", ["One"]),
+    ("<head><title>T</head><body><p>One</p>", ["One"]),
+    ("<p>One <svg viewBox='0 0 1 1'/>two</p><p>Three <svg><style/><svg><text>no</text></svg><text>no</text></svg></p>", ["One two", "Three"]),
+    ("<p>One <math display='block'/>two</p><p>Three</p>", ["One two", "Three"]),
+    ("<p>If <math><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac><annotation>x=\\frac12</annotation></math> then</p>", ["If x = 1 2 then"]),
+    ("<div><canvas></div><p>One</p><canvas>no</canvas><p>Two <select><option>no</select></p>", ["One", "Two"]),
+    ("<title-bar>One</title-bar><p>Two</p>", ["One", "Two"]),
+])
+def test_silent_elements_end_where_they_should(page, texts):
+    assert [block.text for block in text_blocks(page)] == texts
+
+
 def test_archives_hold_each_payload_once_and_read_back(spark):
     html = ["<p>same</p>", "WARC/1.1\r\n\r\nWARC-Type: response\r\n\r\n", "<p>same</p>", None, "", "é" * 70_000, "<p>same</p>"]
     pages = spark.createDataFrame([(k, "http://x.example/ü b\r\n" if k else None, text) for k, text in enumerate(html)], PAGES)
