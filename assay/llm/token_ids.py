@@ -8,6 +8,7 @@ seen, and only new pieces go through the tokenizer.
 from __future__ import annotations
 
 import json
+import re
 
 import numpy as np
 import tiktoken
@@ -33,14 +34,17 @@ def byte_of_character() -> dict[str, int]:
 
 
 class TokenIds:
-    """Encodes blocks of texts; special tokens' strings count as ordinary text."""
+    """Encodes blocks of texts; the string of an added token, such as an end-of-text mark, becomes that token's id."""
 
     def __init__(self, tokenizer_path: str):
         with open(tokenizer_path, encoding="utf-8") as file:
             model = json.load(file)
-        special = {token["content"] for token in model.get("added_tokens", ())}
+        added = {token["content"]: token["id"] for token in model.get("added_tokens", ())}
+        self.added = {content.encode(): id_ for content, id_ in added.items()}
+        longest_first = sorted(self.added, key=len, reverse=True)
+        self.added_pattern = re.compile(b"|".join(map(re.escape, longest_first))) if added else None
         letter = byte_of_character()
-        ranks = {bytes(letter[c] for c in token): rank for token, rank in model["model"]["vocab"].items() if token not in special}
+        ranks = {bytes(letter[c] for c in token): rank for token, rank in model["model"]["vocab"].items() if token not in added}
         self.encoding = tiktoken.Encoding("texts", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.width = np.zeros(max(ranks.values()) + 1, np.int64)
         self.width[list(ranks.values())] = [len(token) for token in ranks]
@@ -58,7 +62,17 @@ class TokenIds:
         self.pool[start:self.used] = ids
         return start
 
+    def _added_spans(self, block: Block) -> np.ndarray:
+        """Start and end of each added token's string; none spans two rows."""
+        raw = block.data.tobytes()
+        if not self.added_pattern or not self.added_pattern.search(raw):
+            return np.zeros((0, 2), np.int64)
+        rows = zip(block.bounds.tolist(), block.bounds[1:].tolist())
+        return np.array([m.span() for a, b in rows for m in self.added_pattern.finditer(raw, a, b)], np.int64).reshape(-1, 2)
+
     def _encode(self, text: bytes) -> np.ndarray:
+        if text in self.added:
+            return np.array([self.added[text]], np.uint32)
         return np.array(self.encoding.encode_ordinary(text.decode()), np.uint32)
 
     def _new_spans(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -84,6 +98,10 @@ class TokenIds:
         cut = data == 0x20
         cut[1:] &= _VISIBLE[data[:-1]] | np.append(_NO_SPACE[data[2:]], False)[:max(len(data) - 1, 0)]
         cut[bounds[:-1][bounds[:-1] < len(data)]] = True
+        added = self._added_spans(block)
+        for start, end in added.tolist():
+            cut[start:end] = False
+        cut[added[added < len(data)]] = True
         starts = np.flatnonzero(cut)
         ends = np.append(starts[1:], len(data))[:len(starts)]
         keys = span_hashes(data, starts, ends, EXACT)

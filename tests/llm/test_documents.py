@@ -95,7 +95,6 @@ def test_token_ids_equal_the_tokenizers_own():
     parts = ["a", "é", " ", "  ", "\n", "\t", "\xa0", " ", "—", "'s", "!", "12", "\x1c", "日本", "😀", "<|endoftext|>", "\r\n", " the"]
     texts = ["", None, " a", *("".join(rng.choices(parts, k=rng.randrange(1, 14))) for _ in range(5000))]
     tokenizer, own = Tokenizer.from_file(default_tokenizer()), TokenIds(default_tokenizer())
-    tokenizer.encode_special_tokens = True
     expected = [e.ids + [0] for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
     found = []
     for block in blocks(pa.array(texts, pa.string())):
