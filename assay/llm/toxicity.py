@@ -26,8 +26,10 @@ from assay.llm.arrow_columns import with_arrow_columns
 
 #: Digits and signs written for letters.
 SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
-#: Cyrillic and Greek letters that look like Latin ones.
-LOOKALIKES = dict(zip("асеорхуіјѕԁɡԛԝһκαεινορτυχβ", "aceopxyijsdgqwhkaeivoptuxb"))
+#: Cyrillic and Greek letters that look like Latin ones. Capitals have shapes of their own: Greek Ν is an N, but ν a v.
+LOOKALIKES = dict(zip(
+    "асеорхуіјѕԁԛԝһвкмнтьѵүӏ" "АСЕОРХУІЈЅԀԚԜҺВКМНТЬѴҮӀ" "αβγεηικμνορστυχωϲϳ" "ΑΒΕΖΗΙΚΜΝΟΡΤΥΧϹͿ" "ɡꞬ",
+    "aceopxyijsdqwhbkmhtbvyl" "aceopxyijsdqwhbkmhtbvyi" "abyenikuvopotuxwcj" "abezhikmnoptyxcj" "gg"))
 #: Harmless phrases that contain words used as insults.
 PHRASES = ("trash can", "trash bag", "trash bin", "trash collection", "clown fish", "class clown", "pond scum", "sore loser")
 
@@ -43,8 +45,9 @@ class Folding(dict):
     """A table for ``str.translate`` that folds each character when it first occurs."""
 
     def __missing__(self, code: int) -> str:
-        char = chr(code).lower()
-        char = SUBSTITUTES.get(char) or LOOKALIKES.get(char) or unicodedata.normalize("NFKC", char)
+        char = chr(code)
+        plain = unicodedata.normalize("NFKC", char)
+        char = SUBSTITUTES.get(char) or LOOKALIKES.get(char) or LOOKALIKES.get(plain) or plain.lower()
         self[code] = char if char.isalpha() else "" if unicodedata.category(chr(code)) == "Cf" else " "
         return self[code]
 

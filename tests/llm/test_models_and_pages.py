@@ -23,6 +23,14 @@ def test_folding_undoes_disguises():
     assert fold("Yоu ID1OT, st­up1d!", Folding()) == " you idiot stupid "
 
 
+@pytest.mark.parametrize("letters, plain", [
+    ("АВСЕНІЈКМОРԚЅТУѴԜХ", "abcehijkmopqstyvwx"), ("авсенһіјкморԛѕтуѵԝх", "abcehhijkmopqstyvwx"),
+    ("ΑΒΕΖΗΙΚΜΝΟΡΤΥΧ", "abezhikmnoptyx"), ("αβεηικνορτυχω", "abenikvoptuxw"), ("𝐌Ｍ", "mm")])
+def test_look_alike_letters_hide_no_word(letters, plain):
+    for letter, meant in zip(letters, plain, strict=True):
+        assert fold(f"{letter}ORON x{letter}", Folding()) == f" {meant}oron x{meant} ", letter
+
+
 def test_lexicon_finds_held_out_toxic_texts_and_spares_exceptions(spark):
     texts = [(prose(k, 40) + (" you idiot, what a loser" if k % 3 == 0 else " an idiom"), int(k % 3 == 0)) for k in range(120)]
     lexicon = fit_lexicon(spark.createDataFrame(texts, "text string, label int"), phrases=("sore loser",))
