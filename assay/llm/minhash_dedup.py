@@ -38,8 +38,6 @@ ORDERS = 4
 #: Texts compared with each other in one task, and shingles looked at together.
 BLOCK_ROWS, BLOCK_SHINGLES = 256, 4096
 _ELEMENT_BITS = 48
-#: Finds out whether a text has any word.
-WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
 
 
 def weight(counts: np.ndarray) -> np.ndarray:
@@ -189,13 +187,13 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     ``text_key`` identifies the text; ``class_id`` is the smallest id of the documents with that text, and
     ``group_id`` the smallest of all that links of at least ``min_similarity`` reach. Documents with null
-    or wordless texts are groups of their own, each by itself. A text of fewer than five words is one
-    shingle. Repeated rows are copies like any other; a null id is never the smallest of several.
+    or empty texts are groups of their own, each by itself. A text without words is like its exact copies
+    only, and one of fewer than five words is one shingle. Repeated rows are copies like any other; a null id is never the smallest of several.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.unhex(F.md5(text)).alias("node"))
     sketched = stored(with_arrow_columns(rows, ["text"], StructType([StructField("bands", ArrayType(LongType()))]), _bands,
                                          ["doc_id", "node"]), "signatures")
-    classes = stored(sketched.where(F.size("bands") > 0).groupBy("node").agg(
+    classes = stored(sketched.where(F.col("node") != F.unhex(F.md5(F.lit("")))).groupBy("node").agg(
         F.min("doc_id").alias("class_id"), F.first("bands").alias("bands")), "texts")
     banded = classes.select("node", F.posexplode("bands").alias("band", "bucket")).select(
         "node", "bucket", F.xxhash64("node", F.col("band") % ORDERS).alias("rank"))
@@ -238,14 +236,14 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
                          min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """The documents, in their own columns, with one left of each group of near duplicates: the smallest id.
 
-    Documents with null or wordless texts all stay. Of rows that repeat an id and a text one stays.
+    Documents with null or empty texts all stay. Of rows that repeat an id and a text one stays.
     """
     key, of_id, of_key, copy = (free_name(docs, x) for x in ("text_key", "kept_id", "kept_key", "copy"))
     kept = (near_duplicates(docs, doc_id, text, min_similarity).where(F.col("doc_id").eqNullSafe(F.col("group_id")))
             .select(F.col("doc_id").alias(of_id), F.col("text_key").alias(of_key)).distinct())
     same = F.col(doc_id).eqNullSafe(F.col(of_id)) & F.col(key).eqNullSafe(F.col(of_key))
     copies = Window.partitionBy(doc_id, key).orderBy(F.lit(0))
-    wordless = F.col(key).isNull() | ~F.col(text).rlike(WORD)
+    empty = F.col(text).isNull() | (F.col(text) == "")
     return (docs.withColumn(key, F.md5(text)).join(kept, same, "left_semi")
-            .withColumn(copy, F.row_number().over(copies)).where((F.col(copy) == 1) | wordless)
+            .withColumn(copy, F.row_number().over(copies)).where((F.col(copy) == 1) | empty)
             .select(*[F.col(f"`{c}`") for c in docs.columns]))

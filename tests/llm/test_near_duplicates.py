@@ -67,6 +67,12 @@ def test_one_of_each_group_stays_and_odd_rows_survive(spark):
     assert drop_near_duplicates(spark.createDataFrame([], DOCUMENTS)).count() == 0
 
 
+def test_copies_of_a_text_without_words_are_one_group(spark):
+    docs = documents(spark, ["--- ***", "--- ***", "?!", "", "", None, None, "--- ***"])
+    assert {r.doc_id: r.group_id for r in near_duplicates(docs).collect()} == {0: 0, 1: 0, 2: 2, 3: 3, 4: 4, 5: 5, 6: 6, 7: 0}
+    assert sorted(r.doc_id for r in drop_near_duplicates(docs).collect()) == [0, 2, 3, 4, 5, 6]
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     links = [(k, k + 1) for k in range(100, 160)] + [(7, k) for k in range(1, 60)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
