@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assay.llm.byte_bpe import decode_ids, encode_texts
 from assay.llm.decontamination import find_items
 from assay.llm.embedding_dedup import link_embeddings
 from assay.llm.hilbert_packing import pack
@@ -68,6 +69,16 @@ def pack_documents(spark: SparkSession, folder: str, tokenizer_path: str | None
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def encode_documents(spark: SparkSession, folder: str, ranks_path: str | None = None) -> DataFrame:
+    """How many token ids every document has, and digests of the ids and of the text decoded from them."""
+    ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    encoded = encode_texts(_table(spark, folder, "documents"), ranks_path, keep=["doc_id"])
+    return encoded.select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(decode_ids(F.col("token_ids"), ranks_path), 256).alias("decoded_sha256"))
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> Lexicon:
     """The toxicity lexicon of at most ``LABELLED`` training documents; a fifth of all ids is held out."""
     return fit_lexicon(labelled_sample(docs, labels.where(~held_out()), F.col("toxic"), LABELLED))
