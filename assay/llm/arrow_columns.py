@@ -6,9 +6,12 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-#: Rows computed and handed back together, so that long texts don't pile up on either side.
+from assay.llm.columns import free_name
+
+#: Rows computed and handed back together, so that what long texts give doesn't pile up on either side.
 ROWS_TOGETHER = 1024
 
 
@@ -16,26 +19,23 @@ def with_arrow_columns(df: DataFrame, inputs: list[str], new: StructType,
                        make: Callable[[], Callable[..., list[pa.Array]]], keep: list[str] | None = None) -> DataFrame:
     """The columns ``keep`` of ``df`` (default: all) and the columns ``new``, computed from ``inputs``.
 
-    ``make`` is called once per task and returns the function from a batch's input arrays to the new
-    arrays. A new column takes the place of a kept one of its name; the others come last.
+    Only the inputs are sent to Python, and only the new columns come back. ``make`` is called once per
+    task and returns the function from a batch's input arrays to the new arrays. A new column takes the
+    place of a kept one of its name; the others come last.
     """
-    made = {field.name: field for field in new}
-    kept = [name for name in (df.columns if keep is None else keep) if name not in made]
-    order = [name for name in (df.columns if keep is None else keep)]
-    alone = [name for name in inputs if name not in kept]
-    place = [(kept + alone).index(name) for name in inputs]
-    order += [name for name in made if name not in order]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = new.names
+    order = list(dict.fromkeys([*(df.columns if keep is None else keep), *names]))
+    made = free_name(df, "made")
+
+    @F.arrow_udf(new)
+    def computed(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         compute = make()
-        for whole in batches:
-            for first in range(0, len(whole), ROWS_TOGETHER):
-                batch = whole.slice(first, ROWS_TOGETHER)
-                columns = dict(zip(kept, batch.columns))
-                columns |= zip(made, compute(*[batch.column(k) for k in place]), strict=True)
-                yield pa.RecordBatch.from_arrays([columns[name] for name in order], names=order)
+        for columns in batches:
+            columns = columns if isinstance(columns, tuple) else (columns,)
+            for first in range(0, len(columns[0]), ROWS_TOGETHER):
+                yield pa.StructArray.from_arrays(compute(*[c.slice(first, ROWS_TOGETHER) for c in columns]), names)
         pa.default_memory_pool().release_unused()
 
-    schema = StructType([StructField(n, made[n].dataType if n in made else df.schema[n].dataType) for n in order])
-    return df.select(*[df[f"`{n}`"] for n in kept],
-                     *[df[f"`{n}`"].alias(f"input {k}") for k, n in enumerate(alone)]).mapInArrow(run, schema)
+    both = df.select(*[F.col(f"`{name}`") for name in order if name not in names],
+                     computed(*[F.col(f"`{name}`") for name in inputs]).alias(made))
+    return both.select(*[F.col(made)[name].alias(name) if name in names else F.col(f"`{name}`") for name in order])

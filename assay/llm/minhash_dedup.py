@@ -226,7 +226,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     grouped = classes.select("node", "class_id").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     lowest = grouped.groupBy("component").agg(F.min("class_id").alias("group_id"))
-    found = grouped.join(lowest, "component").select(F.col("node").alias("of"), "class_id", "group_id")
+    # Written first, so that Spark can split the many copies of one text among tasks.
+    found = stored(grouped.join(lowest, "component").select(F.col("node").alias("of"), "class_id", "group_id"), "groups")
     return sketched.join(found, F.col("node") == F.col("of"), "left").select(
         "doc_id", F.lower(F.hex("node")).alias("text_key"), F.coalesce("class_id", "doc_id").alias("class_id"),
         F.coalesce("group_id", "doc_id").alias("group_id"))

@@ -24,10 +24,13 @@ STEPS, STEP_SIZE, HELD_BACK = 250, 0.05, 1e-4
 _CODES = [(mix(np.arange(1, 257, dtype=np.uint64) + np.uint64(1000 * k)) >> np.uint64(64 - HASH_BITS)).astype(np.int32) for k in range(3)]
 
 
-def trigrams(block: Block) -> np.ndarray:
-    """The hashed trigram that begins at each byte; those at a row's end reach into the next row and count for little."""
-    data = np.concatenate([block.data, np.zeros(2, np.uint8)])
-    return _CODES[0][data[:-2]] ^ _CODES[1][data[1:-1]] ^ _CODES[2][data[2:]]
+def trigrams(block: Block) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed trigrams within the block's rows, and their rows."""
+    data = block.data
+    codes = _CODES[0][data[:-2]] ^ _CODES[1][data[1:-1]] ^ _CODES[2][data[2:]]
+    rows = np.repeat(np.arange(len(block)), np.diff(block.bounds))
+    whole = rows[:-2] == rows[2:]
+    return codes[whole], rows[:-2][whole]
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -55,9 +58,10 @@ def fit_ordinal(sample: DataFrame, grades: int) -> OrdinalModel:
     y = rows["label"].to_numpy().astype(int)
     keys, shares, of = [], [], []
     for block in blocks(rows["text"].combine_chunks()):
-        codes = trigrams(block)
+        codes, of_row = trigrams(block)
+        ends = np.searchsorted(of_row, np.arange(len(block) + 1))
         for row in range(len(block)):
-            code, count = np.unique(codes[block.bounds[row]:block.bounds[row + 1]], return_counts=True)
+            code, count = np.unique(codes[ends[row]:ends[row + 1]], return_counts=True)
             keys.append(code)
             shares.append((count / max(count.sum(), 1)).astype(np.float32))
             of.append(np.full(len(code), block.first_row + row, np.int32))
@@ -86,14 +90,17 @@ def fit_ordinal(sample: DataFrame, grades: int) -> OrdinalModel:
 def grade(docs: DataFrame, model: OrdinalModel, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """The columns ``keep`` (default: all), ``expected_grade`` and ``tails``, the odds of at least grade 1, 2 and so on.
 
-    The new columns replace any of their names. Null and empty texts have no trigrams and so the value 0.
+    The new columns replace any of their names. Texts of under three bytes, null ones
+    included, have no trigrams and so the value 0. Equal texts get equal grades, whatever rows are around them.
     """
     def make() -> Callable[[pa.Array], list[pa.Array]]:
         def compute(texts: pa.Array) -> list[pa.Array]:
             values = [np.zeros(0)]
             for block in blocks(texts):
-                sums = np.concatenate([[0.0], np.cumsum(model.weights[trigrams(block)])])[block.bounds]
-                values.append(np.diff(sums) / np.maximum(np.diff(block.bounds), 1))
+                codes, rows = trigrams(block)
+                # Each row is summed by itself, so its neighbours don't show even in the last digit.
+                sums = np.bincount(rows, model.weights[codes], len(block))
+                values.append(sums / np.maximum(np.bincount(rows, minlength=len(block)), 1))
             tails = model.tails(np.concatenate(values))
             return [pa.array(tails.sum(1)), pa.array(list(tails), pa.list_(pa.float64()))]
 

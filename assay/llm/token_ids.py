@@ -18,7 +18,7 @@ from assay.llm.text_arrays import EXACT, Block, span_hashes
 #: How the tokenizer splits text before it merges bytes.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Pieces remembered, as a power of two, and the most token ids kept for them.
-SLOT_BITS, POOL_TOKENS = 21, 1 << 24
+SLOT_BITS, POOL_TOKENS = 19, 1 << 22
 
 _BYTES = np.arange(256)
 _VISIBLE = (_BYTES > 0x20) & (_BYTES < 0x7F)

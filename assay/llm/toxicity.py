@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from assay.llm.arrow_columns import with_arrow_columns
+from assay.llm.stored import stored
 
 #: Digits and signs written for letters.
 SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
@@ -36,6 +37,7 @@ PHRASES = ("trash can", "trash bag", "trash bin", "trash collection", "clown fis
 ENTRY_LETTERS = (3, 4, 5, 6, 7, 8, 10, 12)
 #: An entry stands in at least this many toxic documents of the sample, and this much more often than in clean ones.
 MIN_DOCUMENTS, MIN_WEIGHT = 4, 2.0
+#: Entries kept, by weight. Exceptions have no limit but the sample's size.
 MAX_ENTRIES = 20_000
 #: Documents whose words a task counts at once.
 COUNTED_TOGETHER = 64
@@ -87,7 +89,11 @@ def density(folded: str, patterns: ahocorasick.Automaton) -> float:
             found[end - back] = max(weight, found.get(end - back, 0.0))
         else:
             excepted.append((end - back, end))
-    total = sum(w for at, w in found.items() if not any(a <= at < b for a, b in excepted))
+    total, until, excepted = 0.0, 0, sorted(excepted, reverse=True)
+    for at in sorted(found):
+        while excepted and excepted[-1][0] <= at:
+            until = max(until, excepted.pop()[1])
+        total += found[at] if at >= until else 0.0
     return total / math.sqrt(folded.count(" ") + 10)
 
 
@@ -110,6 +116,7 @@ def _beginnings(sample: DataFrame) -> DataFrame:
 
 def fit_lexicon(sample: DataFrame, phrases: tuple[str, ...] = PHRASES) -> Lexicon:
     """A lexicon from ``text`` and ``label`` (1: toxic) of a bounded sample; without toxic rows it is empty."""
+    sample = stored(sample, "labelled")
     totals = dict(sample.groupBy("label").count().collect())
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     folding = Folding()
@@ -123,7 +130,7 @@ def fit_lexicon(sample: DataFrame, phrases: tuple[str, ...] = PHRASES) -> Lexico
     # Words that begin like an entry but that clean documents use as much as toxic ones.
     harmless = (F.col("clean") >= MIN_DOCUMENTS) & (F.col("weight") < MIN_WEIGHT / 2) & F.col("entry").endswith(" ")
     begins = F.exists(F.array(*[F.substring("entry", 1, n) for n in ENTRY_LETTERS]), lambda start: start.isin(list(entries)))
-    exceptions += [r.entry.strip() for r in counts.where(harmless & begins).orderBy("entry").limit(MAX_ENTRIES).collect()] if entries else []
+    exceptions += [r.entry.strip() for r in counts.where(harmless & begins).orderBy("entry").collect()] if entries else []
     lexicon = Lexicon(entries, exceptions)
     points = np.array(with_arrow_columns(sample, ["text"], _SCORE, lambda: _densities(lexicon), ["label"]).collect(), float)
     lexicon.slope, lexicon.intercept = _curve(points[:, 1], points[:, 0])
