@@ -2,7 +2,7 @@
 
 Each stage takes (spark, docs, folder) and returns the documents that go on, in the same columns; the last
 one returns the pieces of the training sequences. The result of each stage is written before the next
-one reads it.
+one reads it. An empty table passes through all stages.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assay.llm.columns import free_name
 from assay.llm.decontamination import remove_items
 from assay.llm.hilbert_packing import pack
 from assay.llm.jobs import default_tokenizer, fit_toxicity
@@ -27,30 +28,33 @@ def _with_length(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that are more likely clean than toxic."""
+    """The documents that are more likely clean than toxic; those without words are clean."""
     lexicon = fit_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    scored = score_toxicity(docs, lexicon, "toxicity score")
-    return scored.where(F.col("toxicity score") < MAX_TOXICITY).drop("toxicity score")
+    score = free_name(docs, "toxicity")
+    return score_toxicity(docs, lexicon, score).where(F.col(score) < MAX_TOXICITY).drop(score)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents without lines that are boilerplate on their source."""
+    """The documents without lines that are boilerplate on their source; null texts stay null, and emptied documents stay."""
     return _with_length(drop_boilerplate(docs), docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates, that with the smallest id; all null and empty texts stay."""
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents without passages of benchmark items."""
+    """The documents without passages of benchmark items; those that are mostly such passages go whole."""
     items = spark.read.parquet(f"{folder}/benchmark.parquet")
     return _with_length(remove_items(docs, items), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents' token ids in training sequences, neighbours in wording side by side."""
+    """The documents' token ids in training sequences, neighbours in wording side by side.
+
+    A document without text has its closing token alone; repeated rows are packed as often as they come.
+    """
     return pack(docs, default_tokenizer(), keep=["doc_id"])
 
 
