@@ -36,6 +36,7 @@ def with_arrow_columns(df: DataFrame, inputs: list[str], new: StructType,
                 yield pa.StructArray.from_arrays(compute(*[c.slice(first, ROWS_TOGETHER) for c in columns]), names)
         pa.default_memory_pool().release_unused()
 
+    # Declared so, a function isn't run once more for each filter on what it gives.
     both = df.select(*[F.col(f"`{name}`") for name in order if name not in names],
-                     computed(*[F.col(f"`{name}`") for name in inputs]).alias(made))
+                     computed.asNondeterministic()(*[F.col(f"`{name}`") for name in inputs]).alias(made))
     return both.select(*[F.col(made)[name].alias(name) if name in names else F.col(f"`{name}`") for name in order])

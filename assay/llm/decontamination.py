@@ -5,19 +5,21 @@ state tells the longest run ending at each word that some item also has. Where t
 window length, the window's words are hit. Items shorter than a window count when they occur whole.
 
 Items are taken in blocks of bounded size, one automaton each, so executors never hold more than one
-block's automaton however many items there are.
+block's automaton however many items there are. A filter of bounded size, made of all items, first leaves
+out the documents that can't hold a window, so only the few others are gone through block by block.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
 
 from assay.llm.arrow_columns import with_arrow_columns
 from assay.llm.columns import free_name
@@ -30,7 +32,7 @@ WINDOW = 10
 BLOCK_CHARS = 500_000
 #: Documents of which a larger share of words is hit are dropped whole.
 MAX_COVERAGE = 0.5
-_FILTER_BITS = 22
+_FILTER_BITS = 24
 
 
 class SuffixAutomaton:
@@ -120,41 +122,83 @@ class SuffixAutomaton:
                 state = self.link[state]
 
 
-class ItemFinder:
-    """Finds the hit words of whole text columns; only runs that could hold a window are walked through."""
+def _pairs(run: np.ndarray) -> np.ndarray:
+    """The filter's bit for each pair of neighbouring words."""
+    return (mix(run[:-1] * np.uint64(3) + run[1:]) >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)
 
-    def __init__(self, items: list[tuple[str, str]], window: int = WINDOW):
-        self.automaton = SuffixAutomaton(window)
-        self.shortest = window
-        self.known = np.zeros(1 << _FILTER_BITS, bool)
-        for block in blocks(pa.array([text for _, text in items], pa.string())):
-            found = words(block)
-            for row in range(len(block)):
-                run = found.hashes[found.rows[row]:found.rows[row + 1]]
-                self.automaton.add(items[block.first_row + row][0], run.tolist())
-                self.shortest = min(self.shortest, len(run) or window)
-                self.known[self._pairs(run)] = True
-        self.automaton.finish()
 
-    @staticmethod
-    def _pairs(run: np.ndarray) -> np.ndarray:
-        return (mix(run[:-1] * np.uint64(3) + run[1:]) >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)
+@dataclass
+class PairFilter:
+    """Packed bits of the word pairs that items have, and the words of the shortest window."""
 
-    def _runs(self, found: Words) -> np.ndarray:
-        """Start and end of the runs of words whose every neighbouring pair an item may have."""
+    bits: np.ndarray
+    shortest: int
+
+    def runs(self, found: Words) -> np.ndarray:
+        """Start and end of the runs of words, within rows, that are long enough and of which items may have every pair."""
         if self.shortest < 2:
-            return np.stack([found.rows[:-1], found.rows[1:]], 1)
+            runs = np.stack([found.rows[:-1], found.rows[1:]], 1)
+            return runs[runs[:, 1] > runs[:, 0]]
         joined = np.zeros(len(found.hashes) + 1, bool)
-        joined[1:-1] = self.known[self._pairs(found.hashes)]
+        at = _pairs(found.hashes)
+        joined[1:-1] = self.bits[at >> 3] >> (at & 7) & 1
         joined[found.rows] = False
         edges = np.flatnonzero(joined[1:] != joined[:-1]) + 1
         runs = np.stack([edges[::2] - 1, edges[1::2]], 1)
         return runs[runs[:, 1] - runs[:, 0] >= self.shortest]
 
+
+def pair_filter(items: DataFrame, window: int) -> PairFilter:
+    """The filter of all ``text`` of the items, put together from what each task has seen."""
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch.column(0)):
+                found = words(block)
+                counts = np.diff(found.rows)
+                at = np.unique(_pairs(found.hashes))
+                part, bits = at >> 5, np.left_shift(1, at & 31)
+                parts, first = np.unique(part, return_index=True)
+                values = np.bitwise_or.reduceat(bits, first) if len(at) else bits
+                shortest = min(counts[counts > 0].min(initial=window), window)
+                yield pa.RecordBatch.from_arrays([pa.array(np.append(parts, 0)), pa.array(np.append(values, 0)), pa.array(np.full(len(parts) + 1, shortest))],
+                                                 names=["part", "bits", "shortest"])
+
+    made = (items.select("text").mapInArrow(pairs, "part long, bits long, shortest long")
+            .groupBy("part").agg(F.bit_or("bits").alias("bits"), F.min("shortest").alias("shortest")).toArrow())
+    bits = np.zeros(1 << _FILTER_BITS - 5, np.uint32)
+    bits[made["part"].to_numpy()] = made["bits"].to_numpy().astype(np.uint32)
+    return PairFilter(bits.view(np.uint8), min(made["shortest"].to_pylist(), default=window))
+
+
+def _candidates(pairs: PairFilter) -> Callable[[pa.Array], list[pa.Array]]:
+    """The number of each text's words, and whether a window may occur in it."""
+    def compute(texts: pa.Array) -> list[pa.Array]:
+        counts, may = [np.zeros(0, np.int64)], [np.zeros(0, bool)]
+        for block in blocks(texts):
+            found = words(block)
+            counts.append(np.diff(found.rows))
+            rows = np.searchsorted(found.rows, pairs.runs(found)[:, 0], "right") - 1
+            may.append(np.bincount(rows, minlength=len(block)) > 0)
+        return [pa.array(np.concatenate(counts)), pa.array(np.concatenate(may))]
+
+    return compute
+
+
+class ItemFinder:
+    """Finds the hit words of whole text columns; only runs that could hold a window are walked through."""
+
+    def __init__(self, items: list[tuple[str, str]], pairs: PairFilter, window: int = WINDOW):
+        self.automaton, self.pairs = SuffixAutomaton(window), pairs
+        for block in blocks(pa.array([text for _, text in items], pa.string())):
+            found = words(block)
+            for row in range(len(block)):
+                self.automaton.add(items[block.first_row + row][0], found.hashes[found.rows[row]:found.rows[row + 1]].tolist())
+        self.automaton.finish()
+
     def find(self, found: Words) -> tuple[np.ndarray, dict[int, set[str]]]:
         """Which words are hit, and the items found in each row that has any."""
         hit, items = np.zeros(len(found.hashes), bool), {}
-        for start, end in self._runs(found).tolist():
+        for start, end in self.pairs.runs(found).tolist():
             for last, size, which in self.automaton.hits(found.hashes[start:end].tolist()):
                 hit[start + last + 1 - size:start + last + 1] = True
                 items.setdefault(int(np.searchsorted(found.rows, start, "right")) - 1, set()).update(which)
@@ -162,16 +206,16 @@ class ItemFinder:
 
 
 def _hit_columns(finder: ItemFinder) -> Callable[[pa.Array], list[pa.Array]]:
+    """The hit words and the items found of each text."""
     def compute(texts: pa.Array) -> list[pa.Array]:
-        counts, hits, items = [], [], []
+        hits, items = [], []
         for block in blocks(texts):
             found = words(block)
             hit, of_row = finder.find(found)
-            counts += np.diff(found.rows).tolist()
             for row in range(len(block)):
                 items.append(sorted(of_row.get(row, ())))
                 hits.append(np.flatnonzero(hit[found.rows[row]:found.rows[row + 1]]) if row in of_row else [])
-        return [pa.array(counts, pa.int64()), pa.array(hits, pa.list_(pa.int64())), pa.array(items, pa.list_(pa.string()))]
+        return [pa.array(hits, pa.list_(pa.int64())), pa.array(items, pa.list_(pa.string()))]
 
     return compute
 
@@ -185,24 +229,30 @@ def find_items(docs: DataFrame, items: DataFrame, text: str = "text", item_id: s
     an empty one. A null or wordless text, of a document or an item, matches nothing. The names of
     the new columns must be free in ``docs``, or they are replaced.
     """
-    new = StructType([StructField("n_words", LongType()), StructField("hit_words", ArrayType(LongType())),
-                      StructField("items", ArrayType(StringType()))])
     chosen = items.where(F.col(item_text).isNotNull()).select(
         F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("id"), F.col(item_text).alias("text")).distinct()
+    pairs = pair_filter(chosen, window)
+    new = StructType([StructField("hit_words", ArrayType(LongType())), StructField("items", ArrayType(StringType()))])
+    kept = [c for c in (docs.columns if keep is None else keep) if c not in ("n_words", *new.names)]
+    may = free_name(docs, "may_hold_item")
+    first = StructType([StructField("n_words", LongType()), StructField(may, BooleanType())])
+
+    def filtered(columns: list[str]) -> DataFrame:
+        return with_arrow_columns(docs, [text], first, lambda: _candidates(pairs), columns)
+
+    none = [F.array().cast(field.dataType).alias(field.name) for field in new]
+    clean = filtered(kept).where(~F.col(may)).select(*[F.col(f"`{c}`") for c in kept], "n_words", *none)
+    sought = free_name(docs, "text_to_search")
+    found = stored(filtered(list(dict.fromkeys([*kept, text]))).where(may).select(
+        *[F.col(f"`{c}`") for c in kept], F.col(f"`{text}`").alias(sought), "n_words", *none), "candidates")
     chars = chosen.agg(F.sum(F.length("text"))).first()[0] or 0
-    n = max(1, math.ceil(chars / BLOCK_CHARS))
-    out = docs
+    n = math.ceil(chars / BLOCK_CHARS)
     for k in range(n):
-        finder = ItemFinder([tuple(r) for r in chosen.where(F.pmod(F.xxhash64("text"), F.lit(n)) == k).collect()], window)
-        if not k:
-            kept = [c for c in (docs.columns if keep is None else keep) if c not in new.names]
-            out = with_arrow_columns(docs, [text], new, lambda f=finder: _hit_columns(f), kept if n == 1 else None)
-            continue
+        finder = ItemFinder([tuple(r) for r in chosen.where(F.pmod(F.xxhash64("text"), F.lit(n)) == k).collect()], pairs, window)
         more = StructType([StructField(f"{field.name} more", field.dataType) for field in new])
-        both = with_arrow_columns(stored(out, "items-found"), [text], more, lambda f=finder: _hit_columns(f))
-        out = (both.withColumn("hit_words", F.array_sort(F.array_union("hit_words", "hit_words more")))
-               .withColumn("items", F.array_sort(F.array_union("items", "items more"))).drop(*more.names))
-    return out if n == 1 else out.select(*kept, *new.names)
+        both = with_arrow_columns(found, [sought], more, lambda f=finder: _hit_columns(f))
+        found = stored(both.withColumns({name: F.array_sort(F.array_union(name, f"{name} more")) for name in new.names}).drop(*more.names), "items-found")
+    return clean.unionByName(found.drop(sought))
 
 
 def _without_words() -> Callable[[pa.Array, pa.Array], list[pa.Array]]:
@@ -234,7 +284,8 @@ def remove_items(docs: DataFrame, items: DataFrame, text: str = "text", max_cove
     others = F.struct(F.lit(0).alias("no column"), *[F.col(f"`{c}`") for c in docs.columns if c != text])
     packed = docs.select(others.alias(row), F.col(text).alias("text"))
     found = find_items(packed, items, "text", window=window)
-    left = found.where(F.size("hit_words") <= max_coverage * F.greatest("n_words", F.lit(1)))
-    cleaned = with_arrow_columns(left, ["text", "hit_words"], StructType([StructField("text", StringType())]),
+    hit = found.where((F.size("hit_words") > 0) & (F.size("hit_words") <= max_coverage * F.col("n_words")))
+    cleaned = with_arrow_columns(hit, ["text", "hit_words"], StructType([StructField("text", StringType())]),
                                  _without_words, [row])
+    cleaned = found.where(F.size("hit_words") == 0).select(row, "text").unionByName(cleaned)
     return cleaned.select(*[F.col("text").alias(c) if c == text else F.col(row)[c].alias(c) for c in docs.columns])

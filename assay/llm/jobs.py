@@ -17,6 +17,7 @@ from assay.llm.labelled import labelled_sample
 from assay.llm.line_dedup import drop_boilerplate
 from assay.llm.minhash_dedup import near_duplicates
 from assay.llm.ordinal_quality import fit_ordinal, grade
+from assay.llm.stored import stored
 from assay.llm.toxicity import Lexicon, fit_lexicon, score_toxicity
 from assay.llm.warc import read_archives, resolve_revisits, write_archives
 from assay.session import scratch_path
@@ -72,7 +73,7 @@ def pack_documents(spark: SparkSession, folder: str, tokenizer_path: str | None
 def encode_documents(spark: SparkSession, folder: str, ranks_path: str | None = None) -> DataFrame:
     """How many token ids every document has, and digests of the ids and of the text decoded from them."""
     ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    encoded = encode_texts(_table(spark, folder, "documents"), ranks_path, keep=["doc_id"])
+    encoded = stored(encode_texts(_table(spark, folder, "documents"), ranks_path, keep=["doc_id"]), "token-ids")
     return encoded.select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

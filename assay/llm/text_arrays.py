@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes worked on together. Only a single longer text makes a larger block.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 #: Rows worked on together.
 BLOCK_ROWS = 1 << 15
 

@@ -9,6 +9,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from assay.llm import decontamination
+from assay.llm.decontamination import find_items, remove_items
 from assay.llm.line_dedup import drop_boilerplate
 from assay.llm.ordinal_quality import HASH_BITS, OrdinalModel, fit_ordinal, grade
 from assay.llm.toxicity import Folding, Lexicon, density, fit_lexicon, fold, score_toxicity
@@ -83,3 +85,13 @@ def test_dropped_lines_equal_a_count_per_site(spark):
     for k, (text, site) in enumerate(zip(texts, sites)):
         assert found[k].text == "\n".join(line for line in text.split("\n") if (line, site) not in boilerplate)
     assert ("Menu", "three") in boilerplate and found[0].lines_dropped == "mine"
+
+
+def test_blocks_of_items_find_what_one_block_finds(spark, monkeypatch):
+    texts = [prose(k, 60, 500) for k in range(40)]
+    docs = documents(spark, [f"{prose(100 + k, 30)} {texts[k % 40]} {prose(k, 5)}" for k in range(60)] * 2 + [prose(7, 300), None, ""])
+    items = spark.createDataFrame([*enumerate(texts), (99, None), (98, "short one"), (97, "")], "item_id long, text string")
+    whole = sorted(map(str, find_items(docs, items, keep=["doc_id"]).collect()))
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 2_000)
+    assert sorted(map(str, find_items(docs, items, keep=["doc_id"]).collect())) == whole and len(whole) == 123
+    assert remove_items(docs, items).where("text like '%short%'").isEmpty()
