@@ -33,9 +33,8 @@ POLICY_START_DAYS = 3805
 ACTIVITY_START = dt.date(2024, 1, 1)
 ACTIVITY_DAYS = 912
 
-# Premium rows per policy: 12 + draw(37), so 12 to 48; ids leave room for the largest count.
+# Premium rows per policy: 12 + draw(37), so 12 to 48.
 MIN_PAYMENTS, PAYMENT_SPREAD = 12, 37
-MAX_PAYMENTS = MIN_PAYMENTS + PAYMENT_SPREAD - 1
 
 
 def _pick(values: Sequence[str], index: Column) -> Column:
@@ -86,11 +85,24 @@ def gen_policies(spark: SparkSession, n: int = 5000, n_customers: int = 4000, se
         .alias("payment_frequency"))
 
 
+def _payment_number(id_col: Column) -> Column:
+    """Digits that belong to one policy id only: the number in generated ids, else the codes of all bytes.
+
+    The former begin with a zero, the latter with 2, and a missing id is 1.
+    """
+    code = F.hex(id_col)
+    codes = F.transform(F.sequence(F.lit(1), F.greatest(F.octet_length(id_col), F.lit(1))),
+                        lambda k: F.lpad(F.coalesce(F.conv(F.substr(code, 2 * k - 1, F.lit(2)), 16, 10), F.lit("")), 3, "0"))
+    return (F.when(id_col.isNull(), "1").when(id_col.rlike(r"^P\d{10}\z"), F.concat(F.lit("0"), F.substr(id_col, F.lit(2))))
+            .when(id_col == "", "2").otherwise(F.concat(F.lit("2"), F.array_join(codes, ""))))
+
+
 def gen_premiums(policies: DataFrame, seed: int = 1) -> DataFrame:
     """12 to 48 premium rows per policy that is not Cancelled; about 8% Missed with amount 0.00.
 
-    The row count depends on the seed and the policy id only. Payment ids are
-    ``48 * (policy number - 1) + i``: unique, derived from the key, not from row order.
+    Policy ids are unique, and one may be null. The row count depends on the seed and the policy id only.
+    Payment ids are ``PAY``, the policy id as a number and the payment's number in two digits: unique,
+    derived from the key, not from row order.
     """
     pid = F.col("policy_id")
     count = F.lit(MIN_PAYMENTS) + draw(PAYMENT_SPREAD, seed, "payments", pid)
@@ -99,7 +111,7 @@ def gen_premiums(policies: DataFrame, seed: int = 1) -> DataFrame:
     i = F.col("i")
     missed = draw(100, seed, "missed", pid, i) < 8
     return rows.select(
-        F.format_string("PAY%015d", F.lit(MAX_PAYMENTS) * (_number(pid) - 1) + i).alias("payment_id"),
+        F.concat(F.lit("PAY"), _payment_number(pid), F.lpad(i.cast("string"), 2, "0")).alias("payment_id"),
         pid.alias("policy_id"),
         F.date_add(F.lit(ACTIVITY_START), draw(ACTIVITY_DAYS, seed, "paid_on", pid, i).cast("int")).alias("payment_date"),
         F.when(missed, F.lit(Decimal("0.00"))).otherwise(F.col("monthly_premium")).cast("decimal(14,2)").alias("amount"),

@@ -13,7 +13,10 @@ their own groups. Percentages are exact half-up roundings (see ``assay.functions
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 IN_FORCE = "'In-Force'"
 
@@ -174,14 +177,36 @@ def view_queries(policies: str, premiums: str, claims: str) -> dict[str, str]:
     }
 
 
-def publish_views(spark: SparkSession, tables: dict[str, str]) -> list[str]:
+def publish_views(spark: SparkSession, tables: dict[str, str], database: str | None = None) -> list[str]:
     """Create or replace the six metric views; returns their names.
 
     ``tables`` gives the SQL name of each book table: a catalog table or a stored folder, as
     ``assay.sources.book.sql_names`` lists them. The views name the tables in their text, so each
     read sees the current rows, also after an append or an overwrite. No other view is touched.
+
+    With a ``database``, made if need be, the views last in the catalog and every session can read
+    them; without one they are this session's own.
     """
     views = view_queries(**tables)
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        views = {f"{database}.{view}": text for view, text in views.items()}
     for view, text in views.items():
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS {text}")
+        spark.sql(f"CREATE OR REPLACE {'' if database else 'TEMPORARY '}VIEW {view} AS {text}")
     return list(views)
+
+
+#: The columns that group each view; all its others are figures.
+VIEW_GROUPS = {"vw_api": ("product", "channel"), "vw_loss_ratio": ("product",), "vw_lapse_rate": ("product",),
+               "vw_persistency": ("cohort_year",), "vw_claims_summary": ("claim_type", "decision"), "vw_exec_summary": ()}
+
+
+def view_figures(views: dict[str, DataFrame]) -> DataFrame:
+    """One row per view row and figure: ``view_name``, the row's groups as text, ``measure`` and ``value``."""
+    parts = []
+    for name, view in views.items():
+        groups = [F.col(c).cast("string") for c in VIEW_GROUPS[name]] + [F.lit(None).cast("string")] * 2
+        figures = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("decimal(38,6)").alias("value"))
+                            for c in view.columns if c not in VIEW_GROUPS[name]])
+        parts.append(view.select(F.lit(name).alias("view_name"), groups[0].alias("group_1"), groups[1].alias("group_2"), F.inline(figures)))
+    return reduce(DataFrame.unionByName, parts)

@@ -22,6 +22,19 @@ PROVINCES = (
 AGE_LO, AGE_HI = 18, 90
 
 # Paid premiums may differ from the policy premium by at most one cent.
+#: The values that the data dictionary allows in each category column.
+DATA_DICTIONARY = {
+    "customers": {"gender": ("M", "F"), "smoker_status": ("Non-Smoker", "Smoker"), "province": PROVINCES},
+    "policies": {
+        "product": ("Life Cover", "Funeral Cover", "Disability Cover", "Critical Illness", "Credit Life"),
+        "channel": ("Broker", "Direct", "Bancassurance", "Tied Agent", "Online"),
+        "status": ("In-Force", "Lapsed", "Cancelled", "Claimed"),
+        "payment_frequency": ("Monthly", "Annual"),
+    },
+    "premiums": {"status": ("Paid", "Missed")},
+    "claims": {"claim_type": ("Death", "Disability", "Critical Illness", "Retrenchment"), "decision": ("Approved", "Repudiated", "Pending")},
+}
+
 PREMIUM_TOLERANCE = Decimal("0.01")
 
 SEVERITY_ACTION = {"Critical": "block", "High": "fix_in_cycle"}

@@ -344,6 +344,11 @@ def _validated(spark: SparkSession, path: str, name: str = "validated") -> tuple
     return book, read_saved_book(spark, target)
 
 
+def store_validated_book(spark: SparkSession, path: str) -> Book:
+    """The validated book, written out and read back."""
+    return _validated(spark, path)[1]
+
+
 def validated_book(spark: SparkSession, path: str) -> DataFrame:
     """Write the validated book; per table, rows in, kept and removed."""
     raw, kept = _validated(spark, path)

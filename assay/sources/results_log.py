@@ -7,7 +7,12 @@ prunes every other partition.
 
 from __future__ import annotations
 
+from itertools import count
+from threading import Lock
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from assay.schemas import RESULT_COLUMNS, RESULTS
 
@@ -33,6 +38,32 @@ def read_results(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RESULTS).parquet(path).select(*RESULT_COLUMNS)
 
 
+#: A local folder looks for a file and makes it in two steps, so this process claims one number at a time.
+_CLAIMING = Lock()
+
+
+def claim_run_id(spark: SparkSession, path: str) -> int:
+    """A run number for the log at ``path`` that no other run gets: one above the highest so far.
+
+    The number is claimed by a file that only one run can create. Runs that start together get
+    numbers in a row, and a run that fails after its claim leaves a gap.
+    """
+    highest = read_results(spark, path).agg(F.max("run_id")).first()[0] or 0
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    claims = hadoop.Path(f"{path.rstrip('/')}/_claims")
+    store = claims.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    store.mkdirs(claims)
+    for run_id in count(highest + 1):
+        claim = hadoop.Path(claims, str(run_id))
+        try:
+            with _CLAIMING:
+                store.create(claim, False).close()
+            return run_id
+        except Py4JJavaError:
+            if not store.exists(claim):  # the store refused for another reason
+                raise
+
+
 # A pass-rate history is a results log kept across runs; appending a run replaces only that run.
 append_history = write_results
 read_history = read_results

@@ -100,7 +100,13 @@ def test_rerun_does_not_stack(spark):
     book = load_book(spark, _path("sf0.01"))
     target = scratch_path(spark, "rerun")
     run = S.run_suite(book.tables(), I.book_rules(AS_OF), run_id=9)
-    write_results(run, target)
-    once = _multiset(read_results(spark, target).collect())
-    write_results(run, target)
-    assert _multiset(read_results(spark, target).collect()) == once and sum(once.values()) == 10
+
+    def written() -> tuple:
+        write_results(run, target)
+        log = read_results(spark, target)
+        return Counter(map(tuple, log.drop("checked_at").collect())), {r.checked_at for r in log.select("checked_at").collect()}
+
+    once, first = written()
+    again, second = written()
+    assert again == once and sum(once.values()) == 10
+    assert len(first) == len(second) == 1 and max(second) > max(first)

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from assay.plans import jobs
+from assay.plans import jobs, reporting
 from assay.plans.reference_sql import reference_queries
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
@@ -16,7 +16,7 @@ QUERIES = sorted(reference_queries())
 
 
 def _job(name: str):
-    return getattr(jobs, f"{name}_job", None) or getattr(jobs, name)
+    return getattr(jobs, f"{name}_job", None) or getattr(jobs, name, None) or getattr(reporting, name)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
