@@ -1,20 +1,15 @@
-WITH earned AS (
-  SELECT p.product AS grp, sum(r.amount) AS earned_premium
-  FROM premiums r JOIN policies p ON p.policy_id = r.policy_id
-  WHERE r.status = 'Paid'
-  GROUP BY p.product
-), incurred AS (
-  SELECT p.product AS grp, sum(c.claim_amount) AS claims_paid
-  FROM claims c JOIN policies p ON p.policy_id = c.policy_id
-  WHERE c.decision = 'Approved'
-  GROUP BY p.product
-), cents AS (
-  SELECT e.grp, e.earned_premium, coalesce(i.claims_paid, 0) AS claims_paid,
-         CAST(coalesce(i.claims_paid, 0) * 100 AS HUGEINT) AS n, CAST(e.earned_premium * 100 AS HUGEINT) AS d
-  FROM earned e LEFT JOIN incurred i ON i.grp = e.grp
+WITH money AS (
+  SELECT policy_id, amount AS premium, NULL AS claim, true AS of_premium FROM premiums WHERE status = 'Paid'
+  UNION ALL
+  SELECT policy_id, NULL, claim_amount, false FROM claims WHERE decision = 'Approved'
+), totals AS (
+  SELECT product, sum(premium) AS earned_premium,
+         -- Claims of policies without a product have no group to be compared in.
+         CASE WHEN product IS NULL THEN 0 ELSE coalesce(sum(claim), 0) END AS claims_paid, bool_or(of_premium) AS listed
+  FROM money JOIN policies USING (policy_id)
+  GROUP BY product
 )
-SELECT grp AS product, CAST(earned_premium AS DECIMAL(24,2)) AS earned_premium,
-       CAST(claims_paid AS DECIMAL(24,2)) AS claims_paid,
-       CASE WHEN d <> 0 THEN CAST(sign(n) * sign(d) * ((20000 * abs(n) + abs(d)) // (2 * abs(d))) / 100
-                                  AS DECIMAL(18,2)) END AS loss_ratio_pct
-FROM cents
+SELECT product, earned_premium, claims_paid,
+       CAST((CAST(claims_paid * 2000000 AS HUGEINT) + CAST(earned_premium * 100 AS HUGEINT))
+            // nullif(CAST(earned_premium * 200 AS HUGEINT), 0) / 100 AS DECIMAL(18,2)) AS loss_ratio_pct
+FROM totals WHERE listed

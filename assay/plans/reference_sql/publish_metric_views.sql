@@ -1,72 +1,14 @@
-SELECT 'vw_api' AS view_name, (SELECT count(*) FROM (SELECT product, channel, count(*) AS policy_count,
-       CAST(sum(CASE WHEN payment_frequency = 'Annual' THEN monthly_premium ELSE monthly_premium * 12 END)
-            AS DECIMAL(27,2)) AS annualised_premium_income
-FROM policies
-WHERE status = 'In-Force' AND monthly_premium > 0
-GROUP BY product, channel)) AS row_count
+-- Each view has a row per group that occurs in its tables.
+SELECT 'vw_api' AS view_name, count(*) AS row_count
+FROM (SELECT DISTINCT product, channel FROM policies WHERE status = 'In-Force' AND monthly_premium > 0)
 UNION ALL
-SELECT 'vw_loss_ratio' AS view_name, (SELECT count(*) FROM (WITH earned AS (
-  SELECT p.product AS grp, sum(r.amount) AS earned_premium
-  FROM premiums r JOIN policies p ON p.policy_id = r.policy_id
-  WHERE r.status = 'Paid'
-  GROUP BY p.product
-), incurred AS (
-  SELECT p.product AS grp, sum(c.claim_amount) AS claims_paid
-  FROM claims c JOIN policies p ON p.policy_id = c.policy_id
-  WHERE c.decision = 'Approved'
-  GROUP BY p.product
-), cents AS (
-  SELECT e.grp, e.earned_premium, coalesce(i.claims_paid, 0) AS claims_paid,
-         CAST(coalesce(i.claims_paid, 0) * 100 AS HUGEINT) AS n, CAST(e.earned_premium * 100 AS HUGEINT) AS d
-  FROM earned e LEFT JOIN incurred i ON i.grp = e.grp
-)
-SELECT grp AS product, CAST(earned_premium AS DECIMAL(24,2)) AS earned_premium,
-       CAST(claims_paid AS DECIMAL(24,2)) AS claims_paid,
-       CASE WHEN d <> 0 THEN CAST(sign(n) * sign(d) * ((20000 * abs(n) + abs(d)) // (2 * abs(d))) / 100
-                                  AS DECIMAL(18,2)) END AS loss_ratio_pct
-FROM cents)) AS row_count
+SELECT 'vw_loss_ratio', count(*)
+FROM (SELECT DISTINCT product FROM policies WHERE policy_id IN (SELECT policy_id FROM premiums WHERE status = 'Paid'))
 UNION ALL
-SELECT 'vw_lapse_rate' AS view_name, (SELECT count(*) FROM (SELECT product, count(*) AS total_policies, count(*) FILTER (WHERE status = 'Lapsed') AS lapsed_policies,
-       CAST(((20000 * count(*) FILTER (WHERE status = 'Lapsed') + count(*)) // (2 * count(*))) / 100 AS DECIMAL(5,2)) AS lapse_rate_pct
-FROM policies
-GROUP BY product)) AS row_count
+SELECT 'vw_lapse_rate', count(*) FROM (SELECT DISTINCT product FROM policies)
 UNION ALL
-SELECT 'vw_persistency' AS view_name, (SELECT count(*) FROM (SELECT CAST(year(start_date) AS INTEGER) AS cohort_year, count(*) AS policies_written,
-       count(*) FILTER (WHERE status = 'In-Force') AS still_in_force,
-       CAST(((20000 * count(*) FILTER (WHERE status = 'In-Force') + count(*)) // (2 * count(*))) / 100 AS DECIMAL(5,2))
-         AS persistency_pct
-FROM policies
-WHERE start_date IS NOT NULL
-GROUP BY year(start_date))) AS row_count
+SELECT 'vw_persistency', count(DISTINCT year(start_date)) FROM policies
 UNION ALL
-SELECT 'vw_claims_summary' AS view_name, (SELECT count(*) FROM (WITH g AS (
-  SELECT claim_type, decision, count(*) AS claim_count, count(claim_amount) AS k, sum(claim_amount) AS total,
-         CAST(sum(claim_amount) * 100 AS HUGEINT) AS s
-  FROM claims
-  GROUP BY claim_type, decision
-)
-SELECT claim_type, decision, claim_count,
-       CASE WHEN k > 0 THEN CAST(CAST(sign(s) * ((2 * abs(s) * 10000 + k) // (2 * k)) AS DECIMAL(38,0)) / 1000000
-                                 AS DECIMAL(18,6)) END AS avg_claim_amount,
-       CAST(total AS DECIMAL(24,2)) AS total_claim_amount
-FROM g)) AS row_count
+SELECT 'vw_claims_summary', count(*) FROM (SELECT DISTINCT claim_type, decision FROM claims)
 UNION ALL
-SELECT 'vw_exec_summary' AS view_name, (SELECT count(*) FROM (WITH p AS (
-  SELECT count(*) FILTER (WHERE status = 'In-Force') AS inforce_policies,
-         sum(CASE WHEN status = 'In-Force' THEN sum_assured END) AS total_exposure,
-         sum(CASE WHEN status = 'In-Force' AND monthly_premium > 0 THEN
-               CASE WHEN payment_frequency = 'Annual' THEN monthly_premium ELSE monthly_premium * 12 END END)
-           AS annual_premium_income,
-         count(*) FILTER (WHERE status = 'Lapsed') AS lapsed, count(*) AS total
-  FROM policies
-), r AS (
-  SELECT CAST((SELECT sum(claim_amount) FROM claims WHERE decision = 'Approved') * 100 AS HUGEINT) AS n,
-         CAST((SELECT sum(amount) FROM premiums WHERE status = 'Paid') * 100 AS HUGEINT) AS d
-)
-SELECT inforce_policies, CAST(total_exposure AS DECIMAL(24,2)) AS total_exposure,
-       CAST(annual_premium_income AS DECIMAL(27,2)) AS annual_premium_income,
-       CASE WHEN total > 0 THEN CAST(((20000 * lapsed + total) // (2 * total)) / 100 AS DECIMAL(5,2)) END
-         AS overall_lapse_rate_pct,
-       CASE WHEN d <> 0 THEN CAST(sign(n) * sign(d) * ((20000 * abs(n) + abs(d)) // (2 * abs(d))) / 100
-                                  AS DECIMAL(18,2)) END AS overall_loss_ratio_pct
-FROM p, r)) AS row_count
+SELECT 'vw_exec_summary', 1
