@@ -1,20 +1,25 @@
 """The book: four business tables read under declared, all-nullable schemas.
 
-Schemas are declared, never inferred. A stored table must carry every declared column with the
-declared type (or one that widens to it without loss); anything else fails the load instead of
+Schemas are declared, never inferred. Every file of a stored table must carry every declared column with
+the declared type (or one that widens to it without loss); anything else fails the load instead of
 silently turning into NULLs.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from assay.schemas import BOOK_SCHEMAS
 
+#: Files that an error names at most.
+NAMED_FILES = 10
+
 
 class Book(NamedTuple):
     customers: DataFrame
@@ -57,15 +62,37 @@ def sql_names(path: str) -> dict[str, str]:
     return {name: "parquet.`" + table_path(path, name).replace("`", "``") + "`" for name in ("policies", "premiums", "claims")}
 
 
+def _stand_in(kind: T.DataType, n: int) -> str | None:
+    """The ``n``-th SQL literal at the far end of a type, for a value that a file doesn't have."""
+    if isinstance(kind, T.DecimalType):
+        return f"{Decimal(10**kind.precision - 1 - n).scaleb(-kind.scale):f}BD"
+    literals = {"string": f"'{chr(0xFFFF) * (n + 1)}'", "date": f"DATE '9999-12-{30 - n}'", "timestamp": f"TIMESTAMP '9999-12-{30 - n} 00:00:00'",
+                "int": f"{2**31 - 1 - n}", "bigint": f"{2**63 - 1 - n}L"}
+    return literals.get(kind.simpleString())
+
+
+def lacking_files(spark: SparkSession, path: str, schema: T.StructType, n: int = 0) -> DataFrame:
+    """``file`` and ``column`` wherever a Parquet file with rows lacks a column of ``schema``.
+
+    Spark reads a column that a file lacks as its existence default, here a value that tables don't hold (``n``
+    chooses one). Only rows with such a value are asked for, so files that have all columns are passed over
+    by their statistics. Columns of booleans, floating numbers and nested types are not looked at.
+    """
+    marks = {f.name: mark for f in schema.fields if (mark := _stand_in(f.dataType, n))}
+    probe = T.StructType([T.StructField(f.name, f.dataType, True, {"EXISTS_DEFAULT": marks[f.name]}) for f in schema.fields if f.name in marks])
+    absent = {name: F.col(name) == F.expr(mark) for name, mark in marks.items()}
+    found = F.array_compact(F.array(*[F.when(condition, name) for name, condition in absent.items()]))
+    return (spark.read.schema(probe).parquet(path).where(reduce(Column.__or__, absent.values()))
+            .select(F.col("_metadata.file_path").alias("file"), F.explode(found).alias("column")).distinct())
+
+
 def load_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read one Parquet table under ``schema``, checking the stored schema first.
+    """Read one Parquet table under ``schema``, after checking that its files have the declared columns.
 
-    The stored schema comes from the Parquet footers, read once for both the check and the scan.
-    Columns are cast to the declared types, which is a no-op when they already match, and the
-    declared column order is kept.
+    Types are compared with those that one file's footer states; a file that differs from it fails when it is read.
     """
-    df = spark.read.parquet(path)
-    stored = {f.name: f.dataType for f in df.schema.fields}
+    found = spark.read.parquet(path)
+    stored = {f.name: f.dataType for f in found.schema.fields}
     problems = []
     for field in schema.fields:
         if field.name not in stored:
@@ -75,9 +102,12 @@ def load_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
                 f"column {field.name} is {stored[field.name].simpleString()}, "
                 f"declared {field.dataType.simpleString()}"
             )
+    if not problems and len(found.inputFiles()) > 1 and not (lacking := lacking_files(spark, path, schema)).isEmpty():
+        # A stored value may equal one stand-in, but hardly two of them in one file.
+        problems += [f"missing column {r.column} in {r.file}" for r in lacking.intersect(lacking_files(spark, path, schema, 1)).limit(NAMED_FILES).collect()]
     if problems:
         raise SchemaMismatch(f"{path}: " + "; ".join(problems))
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return read_saved(spark, path, schema)
 
 
 def read_saved(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

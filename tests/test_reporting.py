@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -119,3 +120,27 @@ def test_a_table_without_a_declared_column_does_not_load(spark):
     spark.range(3).selectExpr("cast(id as string) AS customer_id").write.parquet(path)
     with pytest.raises(SchemaMismatch, match="missing column gender"):
         load_table(spark, path, BOOK_SCHEMAS["customers"])
+
+
+def test_a_column_missing_from_one_file_of_many_fails_the_load(spark):
+    path, schema = scratch_path(spark, "one lacking"), BOOK_SCHEMAS["claims"]
+    claims = load_book(spark, folder("sf0.001")).claims
+    claims.repartition(3).write.parquet(path)
+    assert load_table(spark, path, schema).count() == claims.count()
+    # Rows that hold a stand-in themselves are no missing column.
+    claims.limit(1).withColumn("claim_date", F.expr("DATE '9999-12-30'")).write.mode("append").parquet(path)
+    assert load_table(spark, path, schema).count() == claims.count() + 1
+    claims.limit(2).drop("claim_amount").coalesce(1).write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch, match="missing column claim_amount in"):
+        load_table(spark, path, schema)
+
+
+def test_narrower_types_load_as_the_declared_ones_and_others_fail(spark):
+    schema = "a long, m decimal(14,2)"
+    path, other = scratch_path(spark, "narrow"), scratch_path(spark, "other")
+    spark.sql("SELECT 7 AS a, 1.25BD AS m").write.parquet(path)
+    declared = spark.createDataFrame([], schema).schema
+    assert [tuple(r) for r in load_table(spark, path, declared).collect()] == [(7, Decimal("1.25"))]
+    spark.sql("SELECT 'x' AS a, 1.25BD AS m").write.parquet(other)
+    with pytest.raises(SchemaMismatch, match="column a is string, declared bigint"):
+        load_table(spark, other, declared)
