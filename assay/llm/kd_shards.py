@@ -2,8 +2,9 @@
 
 A k-d tree over the metadata: the table is split again and again at the weighted median of the
 dimension in which a part is widest, until every leaf holds about the target bytes. The medians come
-from sums over a fixed grid per dimension, so a split costs two small aggregations of the whole table
-and the driver sees one row per tree node.
+from sums over a fixed grid per dimension, so splitting all nodes of a level costs two small aggregations
+of the whole table. A level's cuts are a table of one row per node, and a join gives each row its next
+node, so the driver holds nothing of the tree, whatever its number of leaves.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from assay.llm.stored import stored
 CELLS = 1 << 12
 #: Cells into which a split divides the rows that share the median's cell.
 TIE_CELLS = 1 << 16
+#: Levels of the tree after which the rows' places are written, so that plans stay short.
+STORED_LEVELS = 4
 #: Rows numbered together within a shard.
 SLOT_GROUP_ROWS = 100_000
 
@@ -36,45 +39,50 @@ def _cell(df: DataFrame, name: str) -> Column:
     return F.coalesce(F.pmod(F.xxhash64(F.col(f"`{name}`").cast("string")), F.lit(CELLS)).cast("int"), F.lit(0))
 
 
-def _splits(rows: DataFrame, dims: list[str], leaves: dict[int, int]) -> dict[int, tuple[str, int, int]]:
+def _shares(rows: DataFrame, at: str) -> DataFrame:
+    """The share of all bytes that lies before each cell in use, by dimension."""
+    cells = rows.select("size", F.posexplode(F.col(at)["cells"]).alias("dim", "cell")).groupBy("dim", "cell").agg(F.sum("size").alias("bytes"))
+    line = Window.partitionBy("dim")
+    return cells.select("dim", "cell", ((F.sum("bytes").over(line.orderBy("cell")) - F.col("bytes")) / F.sum("bytes").over(line)).alias("share"))
+
+
+def _cuts(rows: DataFrame, at: str, shares: DataFrame) -> DataFrame:
     """For each node that still splits: the widest dimension, and the cell and tie cell where it is cut.
 
-    ``leaves`` has the number of leaves below each node; the part before the cut gets half of them.
+    A node is as wide in a dimension as the share of all bytes between its first and last cell. The part
+    before the cut gets half of the node's leaves. Nodes without bytes have no cut.
     """
-    share = F.element_at(F.create_map(*[F.lit(x) for n, k in leaves.items() for x in (n, (k // 2) / k)]), F.col("node"))
-    splitting = rows.where(F.col("node").isin(list(leaves)))
-    cells = (splitting.select("node", "size", F.explode(F.array(*[
-                 F.struct(F.lit(d).alias("dim"), F.col(d).alias("cell")) for d in dims])).alias("at"))
-             .groupBy("node", "at.dim", "at.cell").agg(F.sum("size").alias("bytes")))
+    splitting = rows.select("size", f"{at}.*").where("leaves > 1")
+    cells = (splitting.select("node", "leaves", "size", F.posexplode("cells").alias("dim", "cell"))
+             .groupBy("node", "leaves", "dim", "cell").agg(F.sum("size").alias("bytes")).join(F.broadcast(shares), ["dim", "cell"]))
     line = Window.partitionBy("node", "dim")
-    before = F.coalesce(F.sum("bytes").over(line.orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    medians = (cells.withColumn("before", before)
-               .withColumn("target", F.sum("bytes").over(line) * share)
-               .withColumn("width", F.max("cell").over(line) - F.min("cell").over(line))
-               .where((F.col("before") <= F.col("target")) & (F.col("before") + F.col("bytes") > F.col("target")))
-               .groupBy("node").agg(F.max(F.struct("width", "dim", "cell", "before", "target")).alias("m"))
-               .select("node", "m.*").collect())
+    upto = F.sum("bytes").over(line.orderBy("cell"))
+    medians = stored(
+        cells.select("node", "dim", "cell", upto.alias("upto"), (upto - F.col("bytes")).alias("before"),
+                     (F.sum("bytes").over(line) * F.expr("(leaves div 2) / leaves")).alias("target"),
+                     (F.max("share").over(line) - F.min("share").over(line)).alias("width"))
+        .where("before <= target AND upto > target")
+        .groupBy("node").agg(F.max(F.struct("width", "dim", "cell", (F.col("target") - F.col("before")).alias("left"))).alias("cut"))
+        .select("node", "cut.dim", "cut.cell", "cut.left"), "kd-medians")
     # Rows in the median's own cell are cut by a hash, so that one value may hold any share of the bytes.
-    here = F.lit(None)
-    for m in medians:
-        here = F.when((F.col("node") == m.node) & (F.col(m.dim) == m.cell), F.lit(m.target - m.before)).otherwise(here)
-    ties = (splitting.withColumn("left", here.cast("double")).where(F.col("left").isNotNull())
+    ties = (splitting.join(F.broadcast(medians), "node").where(F.get("cells", "dim") == F.col("cell"))
             .groupBy("node", "left", "tie").agg(F.sum("size").alias("bytes"))
             .withColumn("upto", F.sum("bytes").over(Window.partitionBy("node").orderBy("tie")))
             .where(F.col("upto") - F.col("bytes") / 2 <= F.col("left"))
-            .groupBy("node").agg((F.max("tie") + 1).alias("tie")).collect())
-    tie = {t.node: t.tie for t in ties}
-    return {m.node: (m.dim, m.cell, tie.get(m.node, 0)) for m in medians}
+            .groupBy("node").agg((F.max("tie") + 1).alias("tie")))
+    return stored(medians.join(ties, "node", "left").select("node", "dim", "cell", F.coalesce("tie", F.lit(0)).alias("tie")), "kd-cuts")
 
 
-def _node(cuts: dict[tuple[int, int], tuple[str, int, int]], field, node: int, leaves: int) -> Column:
-    """The tree node of a row below ``node``, as far as the cuts go."""
-    if (node, leaves) not in cuts:
-        return F.lit(node)
-    dim, cell, tie = cuts[node, leaves]
-    left = (field(dim) < cell) | (field(dim) == cell) & (field("tie") < tie)
-    half = leaves // 2
-    return F.when(left, _node(cuts, field, node, half)).otherwise(_node(cuts, field, node + half, leaves - half))
+def _descend(rows: DataFrame, at: str, cuts: DataFrame) -> DataFrame:
+    """The rows, with their place ``at`` one level further down. ``cuts`` has a few numbers per node, so it is broadcast."""
+    place, cut, half = F.col(at), F.col(f"{at} cut"), F.expr(f"`{at}`.leaves div 2")
+    cell = F.get(place["cells"], cut["dim"])
+    before = F.coalesce((cell < cut["cell"]) | (cell == cut["cell"]) & (place["tie"] < cut["tie"]), F.lit(False))
+    down = F.when(before, F.struct(place["node"].alias("node"), half.alias("leaves"))).otherwise(
+        F.struct((place["node"] + half).alias("node"), (place["leaves"] - half).alias("leaves")))
+    return (rows.join(F.broadcast(cuts.select(F.struct("*").alias(f"{at} cut"))), place["node"] == cut["node"], "left")
+            .withColumn(at, F.when(place["leaves"] > 1, place.withField("node", down["node"]).withField("leaves", down["leaves"])).otherwise(place))
+            .drop(f"{at} cut"))
 
 
 def kd_shards(docs: DataFrame, dims: list[str], size: Column, tie: Column, target_bytes: float | None = None,
@@ -88,23 +96,22 @@ def kd_shards(docs: DataFrame, dims: list[str], size: Column, tie: Column, targe
     """
     if (target_bytes is None) == (shards is None):
         raise ValueError("give either target_bytes or shards")
-    names = [f"d{k}" for k in range(len(dims))]
-    at = [F.pmod(F.xxhash64(tie, F.lit("tie")), F.lit(TIE_CELLS)).cast("int").alias("tie"),
-          *[_cell(docs, d).alias(n) for d, n in zip(dims, names)]]
-    rows = stored(docs.select(size.cast("long").alias("size"), *at), "kd-rows")
+    at, shard = free_name(docs, "place"), free_name(docs, "shard")
+    cells = [F.pmod(F.xxhash64(tie, F.lit("tie")), F.lit(TIE_CELLS)).cast("int").alias("tie"),
+             F.array(*[_cell(docs, d) for d in dims]).alias("cells")]
+    rows = stored(docs.select(F.coalesce(size.cast("long"), F.lit(0)).alias("size"), F.struct(*cells).alias(at)), "kd-rows")
     if shards is None:
         shards = max(1, math.ceil((rows.agg(F.sum("size")).first()[0] or 0) / target_bytes))
-    cuts: dict[tuple[int, int], tuple[str, int, int]] = {}
-    leaves = {0: shards}
-    while splitting := {n: k for n, k in leaves.items() if k > 1}:
-        found = _splits(rows.withColumn("node", _node(cuts, F.col, 0, shards)), names, splitting)
-        for n, k in splitting.items():
-            cuts[n, k] = found.get(n, (names[0], 0, 0))
-            leaves |= {n: k // 2, n + k // 2: k - k // 2}
-    place, shard = free_name(docs, "place"), free_name(docs, "shard")
-    return (docs.withColumn(place, F.struct(*at))
-            .withColumn(shard, _node(cuts, lambda name: F.col(place)[name], 0, shards).cast("int"))
-            .drop(place))
+    root = F.struct(*cells, F.lit(0).cast("long").alias("node"), F.lit(shards).cast("long").alias("leaves"))
+    placed = docs.withColumn(at, root)
+    rows = rows.withColumn(at, F.struct(f"{at}.*", F.lit(0).cast("long").alias("node"), F.lit(shards).cast("long").alias("leaves")))
+    shares = stored(_shares(rows, at), "kd-shares")
+    for level in range((shards - 1).bit_length()):
+        cuts = _cuts(rows, at, shares)
+        placed, rows = _descend(placed, at, cuts), _descend(rows, at, cuts)
+        if level % STORED_LEVELS == STORED_LEVELS - 1:
+            rows = stored(rows, "kd-rows")
+    return placed.withColumn(shard, F.col(at)["node"].cast("int")).drop(at)
 
 
 def number_slots(sharded: DataFrame, shard: str, order: list[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from assay.llm.decontamination import find_items, remove_items
 from assay.llm.hilbert_packing import hilbert_key, pack
 from assay.llm.jobs import default_tokenizer
-from assay.llm.kd_shards import kd_shards, number_slots
+from assay.llm.kd_shards import TIE_CELLS, _cell, kd_shards, number_slots
 from assay.llm.line_dedup import drop_boilerplate
 from assay.llm.text_arrays import blocks
 from assay.llm.token_ids import TokenIds
@@ -35,6 +35,47 @@ def test_shards_are_near_equal_and_like_documents_stay_together(spark):
     assert sharded.columns == [*docs.columns, "shard"]
 
 
+def _recursive_shards(rows: list[tuple], shares: list[dict], node: int, leaves: int) -> dict:
+    """Leaves by row of the same tree, split one node after another; rows are (key, bytes, tie, cells)."""
+    if leaves == 1 or not rows:
+        return {row[0]: node for row in rows}
+    total, half, found = sum(size for _, size, _, _ in rows), leaves // 2, []
+    for dim, share in enumerate(shares):
+        used, before = sorted({row[3][dim] for row in rows}), 0
+        for cell in used:
+            here = sum(size for _, size, _, cells in rows if cells[dim] == cell)
+            if before <= total * (half / leaves) < before + here:
+                found.append((share[used[-1]] - share[used[0]], dim, cell, total * (half / leaves) - before))
+            before += here
+    _, dim, cell, left = max(found)
+    last, upto, here = -1, 0, [row for row in rows if row[3][dim] == cell]
+    for tie in sorted({row[2] for row in here}):
+        size = sum(row[1] for row in here if row[2] == tie)
+        upto += size
+        last = tie if upto - size / 2 <= left else last
+    first = [row for row in rows if row[3][dim] < cell or row[3][dim] == cell and row[2] <= last]
+    return (_recursive_shards(first, shares, node, half)
+            | _recursive_shards([row for row in rows if row not in first], shares, node + half, leaves - half))
+
+
+def test_shards_are_those_of_a_recursive_split(spark):
+    docs = spark.range(300).selectExpr(
+        "id AS doc_id", "if(id % 3 = 0, NULL, concat('s', id % 7)) AS source", "if(id % 5 = 0, NULL, id * id) AS n_chars", "id % 11 * 50 + 8 AS bytes")
+    tie = F.pmod(F.xxhash64("doc_id", F.lit("tie")), F.lit(TIE_CELLS)).cast("int")
+    rows = [tuple(r) for r in docs.select("doc_id", "bytes", tie, F.array(_cell(docs, "source"), _cell(docs, "n_chars"))).collect()]
+    total = sum(row[1] for row in rows)
+    shares = [{cell: sum(row[1] for row in rows if row[3][dim] < cell) / total for cell in {row[3][dim] for row in rows}} for dim in (0, 1)]
+    found = kd_shards(docs, ["source", "n_chars"], size=F.col("bytes"), tie=F.col("doc_id"), shards=21)
+    assert {r.doc_id: r.shard for r in found.collect()} == _recursive_shards(rows, shares, 0, 21)
+
+
+def test_a_tree_has_thousands_of_leaves(spark):
+    docs = spark.range(60_000).selectExpr("id", "id % 100 AS kind", "cast(NULL AS string) AS nothing")
+    found = kd_shards(docs, ["kind", "nothing"], size=F.lit(10), tie=F.col("id"), shards=5000)
+    sizes = [r["count"] for r in found.groupBy("shard").count().collect()]
+    assert len(sizes) == 5000 and max(sizes) <= 24
+
+
 def test_target_bytes_set_the_number_of_shards(spark):
     docs = documents(spark, ["x" * 100] * 50 + [None, ""])
     shards = kd_shards(docs, ["source", "n_chars"], size=F.coalesce(F.length("text"), F.lit(0)), tie=F.col("doc_id"), target_bytes=1000)
