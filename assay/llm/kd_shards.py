@@ -102,9 +102,9 @@ def kd_shards(docs: DataFrame, dims: list[str], size: Column, tie: Column, targe
     rows = stored(docs.select(F.coalesce(size.cast("long"), F.lit(0)).alias("size"), F.struct(*cells).alias(at)), "kd-rows")
     if shards is None:
         shards = max(1, math.ceil((rows.agg(F.sum("size")).first()[0] or 0) / target_bytes))
-    root = F.struct(*cells, F.lit(0).cast("long").alias("node"), F.lit(shards).cast("long").alias("leaves"))
-    placed = docs.withColumn(at, root)
-    rows = rows.withColumn(at, F.struct(f"{at}.*", F.lit(0).cast("long").alias("node"), F.lit(shards).cast("long").alias("leaves")))
+    # The root is node 0. A plain 0 would be optimised away, and the first join be left without a key.
+    placed, rows = [df.withColumn(at, F.struct(f"{at}.*", F.least(F.col(at)["tie"], F.lit(0)).cast("long").alias("node"), F.lit(shards).cast("long").alias("leaves")))
+                    for df in (docs.withColumn(at, F.struct(*cells)), rows)]
     shares = stored(_shares(rows, at), "kd-shares")
     for level in range((shards - 1).bit_length()):
         cuts = _cuts(rows, at, shares)

@@ -1,6 +1,7 @@
 """WARC archives in which a payload is stored once and later copies are revisit records.
 
-Payload digests are grouped over all pages to find each payload's response. The pages are then written
+Payload digests are grouped over all pages to find each payload's response. A payload with many copies is
+dealt to several tasks when pages meet their response's id. The pages are then written
 with fresh headers, each task to files of its own in shared storage, one gzip member per record. A list
 of the finished files, itself a table, is what readers go by, so files of lost tasks are never read.
 """
@@ -22,7 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assay.llm.stored import stored
+from assay.operators.lookup import hot_keys, lookup_join
 
+#: Copies of one payload that a task takes, about.
+COPIES_TOGETHER = 2000
 #: A task begins another file after this many bytes.
 FILE_BYTES = 256 << 20
 #: Rows handed back to Spark together when reading.
@@ -32,7 +36,7 @@ READ = "page_id long, url string, record_type string, payload_digest string, pay
 
 
 def resolve_revisits(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html",
-                     min_bytes: int = 0) -> DataFrame:
+                     min_bytes: int = 0, copies_together: int = COPIES_TOGETHER) -> DataFrame:
     """``page_id``, ``url``, ``payload``, ``digest`` and ``response``, the page whose record holds the payload.
 
     Of pages with equal payloads of at least ``min_bytes``, the one with the largest id is the response;
@@ -42,10 +46,10 @@ def resolve_revisits(pages: DataFrame, page_id: str = "page_id", url: str = "url
     payload = F.encode(F.coalesce(F.col(html), F.lit("")), "utf-8")
     records = pages.select(F.col(page_id).cast("long").alias("page_id"), F.col(url).cast("string").alias("url"),
                            payload.alias("payload"), F.sha1(payload).alias("digest"))
-    copies = (records.where(F.length("payload") >= min_bytes).groupBy(F.col("digest").alias("of"))
-              .agg(F.max("page_id").alias("last"), F.count("*").alias("n")).where("n > 1"))
-    other = F.when((F.length("payload") >= min_bytes) & ~F.col("page_id").eqNullSafe(F.col("last")), F.col("last"))
-    return records.join(copies, F.col("digest") == F.col("of"), "left").select(*records.columns, other.alias("response"))
+    digests = stored(records.where(F.length("payload") >= min_bytes).select("digest", "page_id"), "payload-digests")
+    copies = digests.groupBy("digest").agg(F.max("page_id").alias("last"), F.count("*").alias("n")).where("n > 1").drop("n")
+    found = lookup_join(records, copies, "digest", hot=hot_keys(digests, "digest", copies_together))
+    return found.select(*records.columns, F.when(~F.col("page_id").eqNullSafe(F.col("last")), F.col("last")).alias("response"))
 
 
 def record(page_id: int | None, url: str | None, payload: bytes, digest: str, response: int | None, date: str) -> bytes:

@@ -107,3 +107,13 @@ def test_a_damaged_payload_is_an_error():
     whole = record(1, "http://x.example/", b"payload", "00" * 20, None, "2020-01-01T00:00:00Z")
     with pytest.raises(ValueError, match="damaged"):
         list(read_records(gzip.GzipFile(fileobj=io.BytesIO(gzip.compress(whole)))))
+
+
+def test_copies_dealt_to_several_tasks_find_their_response(spark):
+    pages = [(k, "u", None if k % 10 == 0 else "<p>common</p>" if k % 3 else f"<p>{k // 2}</p>") for k in range(400)] + [(None, None, "<p>common</p>"), (7, "u", "<p>common</p>")]
+    last = {}
+    for page_id, _, html in pages:
+        last[html or ""] = max(last.get(html or "", -1), -1 if page_id is None else page_id)
+    want = sorted((str(page_id), html or "", None if last[html or ""] == page_id else last[html or ""]) for page_id, _, html in pages)
+    found = resolve_revisits(spark.createDataFrame(pages, "page_id long, url string, html string"), copies_together=20).collect()
+    assert sorted((str(r.page_id), bytes(r.payload).decode(), r.response) for r in found) == want
