@@ -107,7 +107,7 @@ def load_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
         problems += [f"missing column {r.column} in {r.file}" for r in lacking.intersect(lacking_files(spark, path, schema, 1)).limit(NAMED_FILES).collect()]
     if problems:
         raise SchemaMismatch(f"{path}: " + "; ".join(problems))
-    return read_saved(spark, path, schema)
+    return read_saved(spark, path, schema).select(*[F.col(f"`{name}`") for name in schema.fieldNames()])
 
 
 def read_saved(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
