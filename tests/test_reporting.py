@@ -15,7 +15,7 @@ from assay.plans import jobs, reporting
 from assay.plans.reference_sql import reference_queries
 from assay.session import scratch_path
 from assay.schemas import BOOK_SCHEMAS
-from assay.sources.book import SchemaMismatch, load_book, load_table, save_book, save_table, sql_names, table_path
+from assay.sources.book import SchemaMismatch, lacking_files, load_book, load_table, save_book, save_table, sql_names, table_path
 from assay.sources.results_log import claim_run_id, read_results
 from tests.compare import duck, duck_rows, spark_rows
 from tests.conftest import folder
@@ -131,7 +131,8 @@ def test_a_column_missing_from_one_file_of_many_fails_the_load(spark):
     claims.limit(1).withColumn("claim_date", F.expr("DATE '9999-12-30'")).write.mode("append").parquet(path)
     assert load_table(spark, path, schema).count() == claims.count() + 1
     claims.limit(2).drop("claim_amount").coalesce(1).write.mode("append").parquet(path)
-    with pytest.raises(SchemaMismatch, match="missing column claim_amount in"):
+    assert [r.column for r in lacking_files(spark, path, schema, 1).collect()] == ["claim_amount"]
+    with pytest.raises(SchemaMismatch, match="missing column claim_amount"):
         load_table(spark, path, schema)
 
 
