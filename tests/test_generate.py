@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from assay.operators import generate as G
 from assay.operators import suite as S
 from assay.plans import insurance as I
-from assay.sources.book import Book
+from assay.plans import jobs
+from assay.session import scratch_path
+from assay.sources.book import Book, save_book
 
 AS_OF = dt.date(2026, 7, 1)
 
@@ -50,6 +52,17 @@ def test_clean_book_passes_every_rule(spark, clean):
     assert set(_counts(clean).values()) == {0}
 
 
+def test_a_stored_validated_book_reads_parents_as_written(spark, clean, capsys):
+    path, gone = scratch_path(spark, "book"), F.col("customer_id") == "C0000000007"
+    save_book(clean._replace(customers=clean.customers.withColumn("gender", F.when(~gone, F.col("gender")))), path)
+    assert jobs.store_validated_book(spark, path).customers.count() == 400
+    kept = jobs.store_validated_book(spark, path, block_on=("Medium",))
+    assert kept.customers.count() == 399
+    assert sorted(kept.policies.collect()) == sorted(clean.policies.where(~gone).collect())
+    kept.policies.explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_preset_plants_known_counts(spark, clean):
     planted = Book(*G.defect_preset(*clean, seed=3))
     got = _counts(planted)
