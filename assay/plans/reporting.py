@@ -16,7 +16,7 @@ from assay.operators import metrics as M
 from assay.operators import reporting as R
 from assay.operators import results_log as L
 from assay.operators import suite as S
-from assay.operators.lookup import lookup_join
+from assay.operators.lookup import hot_keys, lookup_join
 from assay.plans import insurance as I
 from assay.plans import jobs
 from assay.schemas import BOOK_SCHEMAS, CHECK_LOG_NAME, RESULTS
@@ -45,14 +45,16 @@ def _write_release(book: Book, as_of: dt.date, root: str, release: str) -> None:
     customers = K.capture_gate(tables, "customers", I.book_rules(as_of, I.CUSTOMER_RULES))
     releases.write_table(customers, accepted, root, "customers", release)
     insured = releases.read_table(spark, root, "customers", release).where("customer_id IS NOT NULL").select("customer_id").distinct()
-    policies = lookup_join(K.capture_gate(tables, "policies", I.book_rules(as_of, I.POLICY_RULES)), insured.withColumn("insured", F.lit(True)), "customer_id")
+    # Keys are profiled on the tables as stored: on judged rows, that would judge them twice.
+    policies = lookup_join(K.capture_gate(tables, "policies", I.book_rules(as_of, I.POLICY_RULES)), insured.withColumn("insured", F.lit(True)),
+                           "customer_id", hot=hot_keys(book.policies, "customer_id"))
     releases.write_table(policies, accepted & F.col("insured"), root, "policies", release)
 
     kept = releases.read_table(spark, root, "policies", release)
     ids = kept.where("policy_id IS NOT NULL").select("policy_id").distinct().withColumn("covered", F.lit(True))
     releases.write_table(lookup_join(book.premiums, ids, "policy_id"), F.col("covered"), root, "premiums", release)
     claims = K.claim_guard(book.claims, kept)
-    releases.write_table(lookup_join(claims, ids, "policy_id"), F.col("covered") & F.col("approvable"), root, "claims", release)
+    releases.write_table(lookup_join(claims, ids, "policy_id", hot=hot_keys(book.claims, "policy_id")), F.col("covered") & F.col("approvable"), root, "claims", release)
 
 
 def reporting_cycle(spark: SparkSession, path: str, as_of: dt.date | None = None, run_id: int | None = None,

@@ -36,6 +36,15 @@ def test_matches_plain_join(spark, skewed, how, hot_rows):
     assert _sorted(got.collect()) == _sorted(want.collect())
 
 
+def test_a_small_stored_parent_spares_the_child_a_shuffle(spark, capsys):
+    child = spark.range(9_000).select((F.col("id") % 7_000).alias("k"), F.col("id").alias("v"))
+    parent = spark.range(5_000).select(F.col("id").alias("k"), (F.col("id") * 3).alias("p"))
+    joined = lookup_join(child, parent, "k", stored=True)
+    joined.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert _sorted(joined.collect()) == _sorted(child.join(parent, "k", "left").collect())
+
+
 def test_every_hot_key_and_null_is_spread(spark):
     # 1,200 keys of 20 rows each and 30,000 NULL keys, with at most 5 rows of a key wanted per task.
     child = spark.range(54_000, numPartitions=6).select(
